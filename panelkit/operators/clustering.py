@@ -14,6 +14,7 @@ executor does not send the job back to the raw feed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -87,7 +88,8 @@ def silhouette_score(df: DataFrame, vector_col: str, label_col: str) -> float |
 def silhouette_by_label(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """One-row ``silhouette`` of the rows labelled by a (text or numeric) column."""
     spark = df.sparkSession
-    rows = df.where(F.col(label).isNotNull())
+    shared_dir(spark)
+    rows = df.where(F.col(label).isNotNull()).select(label, *features).checkpoint(eager=True)
     indexed = StringIndexer(inputCol=label, outputCol="_label").fit(rows).transform(rows) if isinstance(
         rows.schema[label].dataType, T.StringType
     ) else rows.withColumn("_label", F.col(label).cast("double"))
@@ -102,28 +104,37 @@ class Choice:
     model: KMeansModel | None
 
 
-def choose_k(points: DataFrame, ks: Sequence[int] = range(2, 10), score_on: str = "raw", seed: int = SEED) -> Choice:
+def choose_k(
+    points: DataFrame, ks: Sequence[int] = range(2, 10), score_on: str = "raw", seed: int = SEED, parallelism: int = 4
+) -> Choice:
     """Fit each k and score it; ``points`` carries ``zvec`` (scaled) and ``rawvec``.
 
     k is capped by the number of distinct points. ``score_on='raw'`` scores
     the unscaled features with labels from the scaled fit; ``'scaled'``
     scores the space the fit used. A fit that collapses to one cluster gets
-    no score and cannot win.
+    no score and cannot win; ties go to the smaller k.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once from driver threads (as Spark ML's cross-validation does); each
+    is still an ordinary distributed job, and the scheduler interleaves them.
     """
     distinct = points.select("zvec").distinct().count()
     col = "rawvec" if score_on == "raw" else "zvec"
-    curve, best, best_model = [], None, None
-    for k in ks:
-        if k > distinct or k < 2:
-            continue
+    todo = [int(k) for k in ks if 2 <= k <= distinct]
+
+    def fit_and_score(k: int):
         model = fit_kmeans(points, k, seed=seed)
-        labelled = model.transform(points)
-        score = silhouette_score(labelled, col, "cluster")
-        curve.append((int(k), score))
+        return k, silhouette_score(model.transform(points), col, "cluster"), model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
+        results = sorted(pool.map(fit_and_score, todo), key=lambda r: r[0])
+    best = None
+    for k, score, model in results:
         if score is not None and (best is None or score > best[1]):
-            best, best_model = (int(k), score), model
+            best = (k, score, model)
     best_k = best[0] if best else None
-    return Choice([(k, s, k == best_k) for k, s in curve], best_k, best_model)
+    curve = [(k, score, k == best_k) for k, score, _ in results]
+    return Choice(curve, best_k, best[2] if best else None)
 
 
 def curve_frame(spark, choice: Choice) -> DataFrame:

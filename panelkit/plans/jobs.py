@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.calendar import as_date
 from panelkit.operators.panel import build_panel, quarantined
 from panelkit.plans.common import MONTH, PANEL_SQL, PSEUDO_SQL, TOP_N, YEAR
 from panelkit.plans.daily import month_ranking
@@ -35,13 +36,30 @@ def store_panel(reports: DataFrame, panel_dir: str, quarantine_dir: str) -> str:
     """
     version = new_version()
     panel = build_panel(reports, columns=REPORT_NAMES).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+    # Rebalance by month before the write: adaptive execution then splits
+    # large months and merges small ones, so each task writes a few
+    # well-sized files of one month instead of a sliver of every month.
+    panel = panel.hint("rebalance", "year", "month")
     publish_snapshot(quarantined(reports), quarantine_dir, version=version)
     return publish_snapshot(panel, panel_dir, partition_by=("year", "month"), version=version)
 
 
-def read_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
-    """The current stored panel, with the feed's columns only."""
-    return read_snapshot(spark, panel_dir).select(*REPORT_NAMES)
+def read_panel(spark: SparkSession, panel_dir: str, start=None, end=None) -> DataFrame:
+    """The current stored panel, with the feed's columns only.
+
+    Optional inclusive ``start``/``end`` dates also bound the ``year`` and
+    ``month`` partition columns, so whole month folders outside the range
+    are never listed or read.
+    """
+    stored = read_snapshot(spark, panel_dir)
+    key = F.col("year") * 100 + F.col("month")
+    if start is not None:
+        first = as_date(start)
+        stored = stored.where((key >= first.year * 100 + first.month) & (F.col("date") >= F.lit(first)))
+    if end is not None:
+        last = as_date(end)
+        stored = stored.where((key <= last.year * 100 + last.month) & (F.col("date") <= F.lit(last)))
+    return stored.select(*REPORT_NAMES)
 
 
 def ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,13 @@ def test_result_csv_round_trip(spark, tmp_path):
     back = read_result_csv(spark, path, "location string, value double")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+
+
+def test_stored_panel_reads_prune_month_folders(spark, data_root, tmp_path):
+    panel_dir, quarantine_dir = str(tmp_path / "panel"), str(tmp_path / "q")
+    jobs.store_panel(reports_in(spark, f"{data_root}/sf0.001"), panel_dir, quarantine_dir)
+    march = jobs.read_panel(spark, panel_dir, "2021-03-01", "2021-03-31")
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    full = jobs.read_panel(spark, panel_dir)
+    assert march.count() == full.where("date BETWEEN DATE'2021-03-01' AND DATE'2021-03-31'").count() > 0
