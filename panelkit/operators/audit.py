@@ -68,22 +68,32 @@ def report_quality_issues(reports: DataFrame, late_days: int = 7) -> DataFrame:
     distinct = flags.groupBy("row_id", "location", "date", "nan_value", "negative_new", "late").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    per_key = (
-        distinct.where(F.col("location").isNotNull() & F.col("date").isNotNull())
-        .groupBy("location", "date")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    superseded = per_key.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("superseded"))
 
     def n(cond):
-        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
+        return F.sum(F.when(cond, 1).otherwise(0))
 
-    counts = distinct.agg(
-        (F.coalesce(F.sum("copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("exact_repeat"),
-        n(F.col("location").isNull()).alias("null_location"),
-        n(F.col("date").isNull()).alias("null_date"),
+    # Second level: one row per (location, date) key, null keys grouped
+    # together. Its partial aggregate runs before the shuffle, so a key with
+    # many revisions costs one row per map task.
+    per_key = distinct.groupBy("location", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("copies").alias("copies"),
         n(F.col("nan_value")).alias("nan_value"),
         n(F.coalesce(F.col("negative_new"), F.lit(False))).alias("negative_new"),
         n(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
-    ).crossJoin(superseded.select(F.col("superseded").cast("long")))
+    )
+    keyed_rows = F.col("location").isNotNull() & F.col("date").isNotNull()
+
+    def total(col):
+        return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+    counts = per_key.agg(
+        total(F.col("copies") - F.col("rows")).alias("exact_repeat"),
+        total(F.when(F.col("location").isNull(), F.col("rows"))).alias("null_location"),
+        total(F.when(F.col("date").isNull(), F.col("rows"))).alias("null_date"),
+        total(F.when(keyed_rows, F.col("rows") - 1)).alias("superseded"),
+        total(F.col("nan_value")).alias("nan_value"),
+        total(F.col("negative_new")).alias("negative_new"),
+        total(F.col("late")).alias("late"),
+    )
     return counts.unpivot([], list(ISSUE_KINDS), "issue", "rows")

@@ -21,20 +21,25 @@ def fill_gap_days(panel: DataFrame, measures: Sequence[str] = ("new_cases", "new
     """One row per location and day between its first and last reported day.
 
     Each reported row looks ahead to the location's next reported day
-    (``lead`` over a window by location) and emits the missing days in
-    between with zero counts, so the fill needs one shuffle and no join.
-    Reported values are kept as they are, nulls included.
+    (``lead`` over a window by location) and expands, in one ``inline``, into
+    itself plus the missing days before the next report with zero counts.
+    One scan and one window shuffle of the panel, no join. Reported values are
+    kept as they are, nulls included.
     """
     w = Window.partitionBy("location").orderBy("date")
     rows = panel.select("location", "date", *measures).withColumn("_next", F.lead("date").over(w))
-    reported = rows.select("location", "date", *measures, F.lit(False).alias("filled"))
-    gaps = rows.where(F.datediff("_next", "date") > 1).select(
-        "location",
-        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date"),
-        *[F.lit(0.0).alias(m) for m in measures],
-        F.lit(True).alias("filled"),
+    missing = F.when(
+        F.datediff("_next", "date") > 1, F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))
+    ).otherwise(F.array().cast("array<date>"))
+    reported = F.struct(F.col("date").alias("date"), *[F.col(m).cast("double").alias(m) for m in measures], F.lit(False).alias("filled"))
+    entries = F.concat(
+        F.array(reported),
+        F.transform(
+            missing,
+            lambda d: F.struct(d.alias("date"), *[F.lit(0.0).alias(m) for m in measures], F.lit(True).alias("filled")),
+        ),
     )
-    return reported.unionByName(gaps)
+    return rows.select("location", F.inline(entries))
 
 
 def running_total(panel: DataFrame) -> DataFrame:

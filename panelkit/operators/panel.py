@@ -74,5 +74,9 @@ def build_panel(reports: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def panel_as_of(reports: DataFrame, instant) -> DataFrame:
-    """The panel as it stood at ``instant``: only deliveries reported by then."""
+    """The panel as it stood at ``instant``: only deliveries reported by then.
+
+    ``instant`` is a timezone-aware ``datetime`` (a naive one or a string is
+    read in the session time zone).
+    """
     return build_panel(reports.where(F.col("reported_at") <= F.lit(instant).cast("timestamp")))

@@ -55,7 +55,7 @@ def report_quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.report_quality_issues(reports)
 
 
-PANEL_AS_OF_SQL = f"""WITH {PANEL_SQL.replace("WHERE location IS NOT NULL", "WHERE reported_at <= TIMESTAMPTZ '" + AS_OF.isoformat() + "+00:00' AND location IS NOT NULL")}
+PANEL_AS_OF_SQL = f"""WITH {PANEL_SQL.replace("WHERE location IS NOT NULL", "WHERE reported_at <= TIMESTAMPTZ '" + AS_OF.isoformat() + "' AND location IS NOT NULL")}
 SELECT * FROM panel"""
 
 

@@ -28,7 +28,7 @@ TOP_N = 5
 GROUP_N = 3
 INDICATOR = "gdp_per_capita"
 YEARLY_YEAR = 2016
-AS_OF = dt.datetime(2021, 6, 30, 0, 0, 0)
+AS_OF = dt.datetime(2021, 6, 30, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 PSEUDO_SQL = "(" + ", ".join(f"'{p}'" for p in PSEUDO_LOCATIONS) + ")"
 

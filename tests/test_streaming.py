@@ -13,10 +13,16 @@ from panelkit.streaming import monthly, upsert
 from tests.conftest import as_rows
 
 
+CUTS = ("2020-09-01", "2021-03-01", "2021-09-01", "2022-03-01", "2022-09-01")
+
+
 def split_feed(spark, data_root, folder, parts=4):
-    """Write the odd feed as delivery files, newest deliveries first so late ones come last."""
+    """Write the whole odd feed as delivery files cut at delivery-time boundaries."""
     reports = reports_in(spark, f"{data_root}/odd")
-    staged = reports.withColumn("_part", (F.abs(F.hash("row_id")) % parts).cast("int"))
+    part = F.lit(0)
+    for cut in CUTS[: parts - 1]:
+        part = part + (F.col("reported_at") >= F.lit(cut).cast("timestamp")).cast("int")
+    staged = reports.withColumn("_part", part)
     paths = []
     for p in range(parts):
         path = os.path.join(folder, f"part-{p}")
@@ -36,12 +42,14 @@ def test_upsert_survives_stop_and_restart(spark, data_root, tmp_path):
             if f.endswith(".parquet"):
                 os.link(os.path.join(parts[i], f), inbox / f"{i}-{f}")
 
-    deliver(0)
-    deliver(1)
+    # Newest deliveries first, so older revisions arrive after the ones that
+    # supersede them and must not win.
+    deliver(3)
+    deliver(2)
     upsert.start_upsert(spark, str(inbox), store, ckpt, files_per_batch=1).awaitTermination()
     first_run = upsert.read_stored_panel(spark, store).count()
-    deliver(2)
-    deliver(3)
+    deliver(1)
+    deliver(0)
     upsert.start_upsert(spark, str(inbox), store, ckpt, files_per_batch=1).awaitTermination()
     stored = upsert.read_stored_panel(spark, store)
     expected = build_panel(reports)
