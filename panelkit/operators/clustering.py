@@ -90,9 +90,10 @@ def silhouette_by_label(df: DataFrame, features: Sequence[str], label: str) -> D
     spark = df.sparkSession
     shared_dir(spark)
     rows = df.where(F.col(label).isNotNull()).select(label, *features).checkpoint(eager=True)
-    indexed = StringIndexer(inputCol=label, outputCol="_label").fit(rows).transform(rows) if isinstance(
-        rows.schema[label].dataType, T.StringType
-    ) else rows.withColumn("_label", F.col(label).cast("double"))
+    if isinstance(rows.schema[label].dataType, T.StringType):
+        indexed = StringIndexer(inputCol=label, outputCol="_label").fit(rows).transform(rows)
+    else:
+        indexed = rows.withColumn("_label", F.col(label).cast("double"))
     score = silhouette_score(_vector(indexed, features, "_raw"), "_raw", "_label")
     return spark.createDataFrame([(score,)], "silhouette double")
 

@@ -46,8 +46,15 @@ def indicator_entity(panel: DataFrame, indicator: str, location: str) -> DataFra
     return rows.select("location", F.col(indicator).alias("value")).distinct()
 
 
-def location_values(panel: DataFrame, indicator: str, excluded: Sequence[str] = PSEUDO_LOCATIONS) -> DataFrame:
-    """Distinct (location, value) pairs of an indicator among real places."""
+def location_values(
+    panel: DataFrame, indicator: str, excluded: Sequence[str] = PSEUDO_LOCATIONS, latest: bool = False
+) -> DataFrame:
+    """Distinct (location, value) pairs of an indicator among real places.
+
+    With ``latest`` each place gives only its newest non-null value.
+    """
+    if latest:
+        return indicator_latest_all(panel, indicator, excluded)
     check_indicator(indicator)
     rows = real_places(panel, excluded).where(F.col(indicator).isNotNull())
     return rows.select("location", F.col(indicator).alias("value")).distinct()
@@ -65,14 +72,14 @@ def indicator_latest_all(panel: DataFrame, indicator: str, excluded: Sequence[st
     return rows.groupBy("location").agg(F.max_by(indicator, "date").alias("value"))
 
 
-def indicator_top(panel: DataFrame, indicator: str, n: int) -> DataFrame:
+def indicator_top(panel: DataFrame, indicator: str, n: int, latest: bool = False) -> DataFrame:
     """The N highest distinct (location, value) pairs, ties by location."""
-    return rank_entities(location_values(panel, indicator), "value", n, descending=True)
+    return rank_entities(location_values(panel, indicator, latest=latest), "value", n, descending=True)
 
 
-def indicator_bottom(panel: DataFrame, indicator: str, n: int) -> DataFrame:
+def indicator_bottom(panel: DataFrame, indicator: str, n: int, latest: bool = False) -> DataFrame:
     """The N lowest distinct (location, value) pairs, ties by location."""
-    return rank_entities(location_values(panel, indicator), "value", n, descending=False)
+    return rank_entities(location_values(panel, indicator, latest=latest), "value", n, descending=False)
 
 
 def group_values(panel: DataFrame, indicator: str, latest: bool = False) -> DataFrame:
@@ -97,9 +104,12 @@ def indicator_group_stats(panel: DataFrame, indicator: str, latest: bool = False
     )
 
 
-def top_per_continent(panel: DataFrame, indicator: str, n: int, highest: bool = True, position: str | None = None) -> DataFrame:
+def top_per_continent(
+    panel: DataFrame, indicator: str, n: int, highest: bool = True, position: str | None = None, latest: bool = False
+) -> DataFrame:
     """The N highest (or lowest) value rows within each continent."""
-    return top_per_group(group_values(panel, indicator), "continent", "value", n, descending=highest, position=position)
+    values = group_values(panel, indicator, latest)
+    return top_per_group(values, "continent", "value", n, descending=highest, position=position)
 
 
 def profile(panel: DataFrame, location: str, columns: Sequence[str]) -> DataFrame:

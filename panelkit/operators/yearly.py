@@ -43,13 +43,22 @@ def latest_yearly_value(wide: DataFrame) -> DataFrame:
     return rows.where(F.col("value").isNotNull()).distinct()
 
 
-def with_region(long: DataFrame, geography: DataFrame) -> DataFrame:
+def with_region(long: DataFrame, geography: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Attach the geography region by exact name (inner join).
 
-    The join strategy is left to adaptive execution, which broadcasts the
-    geography only when its measured size is under the broadcast threshold.
+    ``aliases`` optionally maps variant spellings to geography names
+    (columns ``alias, name``); a location matching an alias takes that
+    name's region. The join strategy is left to adaptive execution, which
+    broadcasts the geography only when its measured size is under the
+    broadcast threshold.
     """
     geo = geography.select(F.col("name").alias("location"), "region")
+    if aliases is not None:
+        via_alias = aliases.select(F.col("alias").alias("location"), F.col("name").alias("_canonical")).join(
+            geography.select(F.col("name").alias("_canonical"), "region"), "_canonical"
+        )
+        direct = geo.join(via_alias.select("location"), "location", "left_anti")
+        geo = direct.unionByName(via_alias.select("location", "region"))
     return long.join(geo, "location", "inner")
 
 
@@ -63,8 +72,10 @@ def yearly_rank(long: DataFrame, year: int, n: int, highest: bool = True) -> Dat
     return rank_entities(rows, "value", n, descending=highest, tiebreak=("country",))
 
 
-def yearly_rank_region(long: DataFrame, geography: DataFrame, year: int, region: str, n: int, highest: bool = True) -> DataFrame:
-    rows = with_region(long.where(F.col("year") == F.lit(int(year))), geography).where(F.col("region") == F.lit(region))
+def yearly_rank_region(
+    long: DataFrame, geography: DataFrame, year: int, region: str, n: int, highest: bool = True, aliases: DataFrame | None = None
+) -> DataFrame:
+    rows = with_region(long.where(F.col("year") == F.lit(int(year))), geography, aliases).where(F.col("region") == F.lit(region))
     rows = rows.select(F.col("location").alias("country"), "value", "region")
     return rank_entities(rows, "value", n, descending=highest, tiebreak=("country",))
 
@@ -74,9 +85,11 @@ def yearly_mean(long: DataFrame, year: int) -> DataFrame:
     return long.where(F.col("year") == F.lit(int(year))).agg(F.avg("value").alias("mean"))
 
 
-def yearly_mean_region(long: DataFrame, geography: DataFrame, year: int, region: str) -> DataFrame:
+def yearly_mean_region(
+    long: DataFrame, geography: DataFrame, year: int, region: str, aliases: DataFrame | None = None
+) -> DataFrame:
     """Mean over one region's matched countries in a year: always one row."""
-    rows = with_region(long.where(F.col("year") == F.lit(int(year))), geography).where(F.col("region") == F.lit(region))
+    rows = with_region(long.where(F.col("year") == F.lit(int(year))), geography, aliases).where(F.col("region") == F.lit(region))
     return rows.agg(F.avg("value").alias("mean"))
 
 

@@ -68,3 +68,28 @@ def test_filters_and_pruning_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(location), IsNotNull(date), GreaterThanOrEqual(date,2021-03-01)" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "new_deaths" not in read_schema and "population" not in read_schema
+
+
+def test_delivery_order_sorts_like_the_pair(spark):
+    from panelkit.operators.panel import delivery_order
+
+    pairs = [
+        (dt.datetime(1900, 1, 1, 0, 0, 0), -(2**63)),
+        (dt.datetime(1969, 12, 31, 23, 59, 59), 5),
+        (dt.datetime(2020, 1, 1), -1),
+        (dt.datetime(2020, 1, 1), 0),
+        (dt.datetime(2020, 1, 1), 2**63 - 1),
+        (dt.datetime(2020, 1, 1, 0, 0, 0, 1), -(2**63)),
+        (dt.datetime(9999, 12, 31, 23, 59, 59, 999999), 2**63 - 1),
+    ]
+    df = spark.createDataFrame(pairs, "reported_at timestamp, row_id long")
+    got = [(r["reported_at"], r["row_id"]) for r in df.orderBy(delivery_order()).collect()]
+    assert got == [(r["reported_at"], r["row_id"]) for r in df.orderBy("reported_at", "row_id").collect()]
+
+
+def test_numeric_queries_use_a_hash_aggregate(spark, data_root):
+    from panelkit.sources.readers import reports_in
+
+    panel = build_panel(reports_in(spark, f"{data_root}/sf0.001")).select("location", "date", "new_cases")
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -82,3 +82,9 @@ def test_survey_shares_collapse_equal_waves(spark):
     assert long.where("topic = 'importance' AND answer = 'agree'").count() == 3
     got = sv.survey_shares(long, "Arden", "importance", sv.IMPORTANCE_ANSWERS).orderBy("year").collect()
     assert [(r["strongly_agree"], r["tend_to_disagree"], r["year"]) for r in got] == [(50.0, None, 2017), (40.0, None, 2018)]
+
+
+def test_aliases_recover_variant_spellings(spark, wide, geo):
+    long = yr.yearly_long(wide)
+    aliases = spark.createDataFrame([("Brill, Rep.", "Brill")], "alias string, name string")
+    assert yr.yearly_mean_region(long, geo, 2016, "North", aliases).collect()[0]["mean"] == 3.0
