@@ -1,29 +1,126 @@
 """Continent monthly totals kept current while deliveries stream in.
 
-The stream shares the upsert's change log. After a batch's winners are
-written, only the months that batch touched are recomputed: the change log
-is read with partition pruning on ``year_month``, reduced to the newest
-delivery per (location, date), and summed per continent. The totals of those
-months are written under the batch id (replayed batches overwrite the same
-folder). The result table takes, for every month, the totals written by the
-latest batch that recomputed it, so a revision replaces the earlier value
-instead of adding to it, and a restart neither loses nor double counts.
-
-Recomputing a whole touched month keeps the result exact under revisions of
-any age; the months a batch touches are bounded by the date span, so the
-list of touched months is small.
+Two ways to keep the totals, chosen by ``method``:
+
+``"recompute"`` (default). The stream shares the upsert's change log: after a
+batch's winners are written, only the months that batch touched are
+recomputed from the change log (read with partition pruning on
+``year_month``, reduced to the newest delivery per key, summed per
+continent) and written under the batch id. The result takes, for every
+month, the totals of the latest batch that recomputed it. Work per batch
+grows with the size of the touched months; everything runs in the JVM.
+
+``"incremental"``. Each (location, date) keeps its current winning delivery
+in Spark's streaming state store. A newer delivery emits a retraction of the
+key's old contribution and its new one; an older or repeated delivery emits
+nothing. The comparison runs in ``applyInPandasWithState`` (compare and
+replace with a retraction has no built-in operator). Each batch sums its
+deltas per (continent, month), a table bounded by continents times months,
+adds them to the previous totals and publishes them as a snapshot named by
+the batch id. Work per batch grows with the batch, not the table, but every
+touched key costs a Python call: about 15 times slower than recompute on one
+machine with a small table, and the better choice once the months a batch
+touches hold far more rows than the batch and many executors share the
+per-key work.
+
+Either way a replayed batch rewrites or skips its own output, so a restart
+neither loses nor double counts. A row counts when continent, new_cases and
+new_deaths are all present (NaN counts as missing), as in
+``rollups.group_monthly_series``; sums of deltas are exact for whole-number
+counts.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelkit.functions.measures import all_present
-from panelkit.operators.panel import build_panel
+from panelkit.operators.panel import build_panel, keyed
+from panelkit.sources.sinks import committed_versions, publish_snapshot
 from panelkit.streaming.upsert import change_log, report_stream, write_batch
 
+DELTA_SCHEMA = "continent string, year_month string, d_cases double, d_deaths double, d_rows long"
+STATE_SCHEMA = "micros long, row_id long, continent string, cases double, deaths double"
+TOTALS_SCHEMA = "continent string, year_month string, cases double, deaths double, rows long"
+
+
+def _counted(continent, cases, deaths) -> bool:
+    return continent is not None and not pd.isna(continent) and not pd.isna(cases) and not pd.isna(deaths)
+
+
+def _replace_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the change in contribution when a newer delivery replaces a key's winner."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["micros", "row_id"])
+    best = rows.iloc[-1]
+    new = (int(best["micros"]), int(best["row_id"]))
+    old = state.get if state.exists else None
+    if old is not None and (int(old[0]), int(old[1])) >= new:
+        return
+    year_month = pd.Timestamp(key[1]).strftime("%Y-%m")
+    out = []
+    if old is not None and _counted(old[2], old[3], old[4]):
+        out.append((old[2], year_month, -float(old[3]), -float(old[4]), -1))
+    cont = None if pd.isna(best["continent"]) else best["continent"]
+    cases = None if pd.isna(best["cases"]) else float(best["cases"])
+    deaths = None if pd.isna(best["deaths"]) else float(best["deaths"])
+    if _counted(cont, cases, deaths):
+        out.append((cont, year_month, cases, deaths, 1))
+    state.update((new[0], new[1], cont, cases, deaths))
+    if out:
+        yield pd.DataFrame(out, columns=["continent", "year_month", "d_cases", "d_deaths", "d_rows"])
+
+
+def contribution_deltas(deliveries: DataFrame) -> DataFrame:
+    """Streaming (continent, year_month, d_cases, d_deaths, d_rows) changes per key."""
+    rows = keyed(deliveries).select(
+        "location",
+        "date",
+        F.unix_micros("reported_at").alias("micros"),
+        "row_id",
+        "continent",
+        F.nanvl("new_cases", F.lit(None).cast("double")).alias("cases"),
+        F.nanvl("new_deaths", F.lit(None).cast("double")).alias("deaths"),
+    )
+    return rows.groupBy("location", "date").applyInPandasWithState(
+        _replace_winner, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _version_name(batch_id: int) -> str:
+    return f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def _batch_of(version: str) -> int:
+    return int(version.split("=")[1].split("-")[0])
+
+
+def apply_deltas(deltas: DataFrame, batch_id: int, totals_root: str) -> None:
+    """Add one batch's deltas to the latest totals and publish them under the batch id."""
+    spark = deltas.sparkSession
+    versions = committed_versions(spark, totals_root)
+    if any(_batch_of(v) == batch_id for v in versions):
+        return
+    change = deltas.groupBy("continent", "year_month").agg(
+        F.sum("d_cases").alias("cases"), F.sum("d_deaths").alias("deaths"), F.sum("d_rows").alias("rows")
+    )
+    earlier = [v for v in versions if _batch_of(v) < batch_id]
+    if earlier:
+        change = spark.read.schema(TOTALS_SCHEMA).parquet(f"{totals_root}/{earlier[-1]}").unionByName(change)
+    totals = change.groupBy("continent", "year_month").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
+    )
+    publish_snapshot(totals.coalesce(1), totals_root, version=_version_name(batch_id))
+
 
 def month_totals(panel_rows: DataFrame) -> DataFrame:
     """Continent totals per ``year_month`` over complete panel rows."""
@@ -33,7 +130,7 @@ def month_totals(panel_rows: DataFrame) -> DataFrame:
     )
 
 
-def update_totals(batch: DataFrame, batch_id: int, store: str) -> None:
+def recompute_months(batch: DataFrame, batch_id: int, store: str) -> None:
     spark = batch.sparkSession
     winners = write_batch(batch, batch_id, store)
     months = [r[0] for r in winners.select("year_month").distinct().collect()]
@@ -50,20 +147,45 @@ def update_totals(batch: DataFrame, batch_id: int, store: str) -> None:
 
 
 def start_month_totals(
-    spark: SparkSession, source_path: str, store: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_path: str,
+    store: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    method: str = "recompute",
 ) -> StreamingQuery:
-    stream = report_stream(spark, source_path, files_per_batch)
+    """Stream deliveries from ``source_path`` into continent monthly totals at ``store``."""
+    deliveries = report_stream(spark, source_path, files_per_batch)
+    if method == "incremental":
+        writer = contribution_deltas(deliveries).writeStream.outputMode("append").foreachBatch(
+            lambda df, bid: apply_deltas(df, bid, f"{store}/totals")
+        )
+    elif method == "recompute":
+        writer = deliveries.writeStream.foreachBatch(lambda df, bid: recompute_months(df, bid, store))
+    else:
+        raise ValueError("method must be 'recompute' or 'incremental'")
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: update_totals(df, bid, store))
-        .option("checkpointLocation", checkpoint)
-        .queryName("continent_month_totals")
+        writer.option("checkpointLocation", checkpoint)
+        .queryName(f"continent_month_totals_{method}")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Current continent monthly totals: per month, the latest batch that recomputed it."""
+def read_totals(spark: SparkSession, store: str, method: str = "recompute") -> DataFrame:
+    """Current continent monthly totals kept by the given method."""
+    if method == "recompute":
+        return _read_recomputed(spark, store)
+    root = f"{store}/totals"
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], "continent string, year_month string, cases double, deaths double")
+    latest = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/{versions[-1]}")
+    return latest.where(F.col("rows") > 0).select("continent", "year_month", "cases", "deaths")
+
+
+def _read_recomputed(spark: SparkSession, store: str) -> DataFrame:
+    """Per month, the totals of the latest batch that recomputed it."""
     written = spark.read.parquet(f"{store}/totals")
     latest = Window.partitionBy("year_month")
     newest = written.withColumn("_last", F.max("batch_id").over(latest)).where(F.col("batch_id") == F.col("_last"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelkit.operators.panel import build_panel
@@ -58,16 +60,19 @@ def test_upsert_survives_stop_and_restart(spark, data_root, tmp_path):
     assert spark.read.parquet(f"{store}/quarantine").count() == reports.where("location IS NULL OR date IS NULL").count()
 
 
-def test_month_totals_stream_equals_batch(spark, data_root, tmp_path):
+@pytest.mark.parametrize("method", ["recompute", "incremental"])
+def test_month_totals_stream_equals_batch(spark, data_root, tmp_path, method):
     reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=3)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    for i, part in enumerate(parts):
+    # Deliveries arrive out of time order, with a stop and restart after each.
+    for i in (2, 0, 1):
+        part = parts[i]
         for f in os.listdir(part):
             if f.endswith(".parquet"):
                 os.link(os.path.join(part, f), inbox / f"{i}-{f}")
-        monthly.start_month_totals(spark, str(inbox), store, ckpt, files_per_batch=1).awaitTermination()
-    got = monthly.read_totals(spark, store)
+        monthly.start_month_totals(spark, str(inbox), store, ckpt, files_per_batch=1, method=method).awaitTermination()
+    got = monthly.read_totals(spark, store, method)
     want = group_monthly_series(build_panel(reports))
     assert as_rows(got.collect()) == as_rows(want.select(*got.columns).collect())
