@@ -6,8 +6,9 @@ as the first real location by name), and returns the result DataFrame.
 Parameters that pick one place are derived from the tables so that the same
 preset answers the same question at every data size.
 
-Every preset with a stated result has reference SQL beside it, written for
-DuckDB over the input tables registered as views under their own names.
+Every preset with a stated result has SQL beside it that states the expected
+rows, written for DuckDB over the input tables registered as views under
+their own names; the tests compare each preset with it.
 """
 
 from __future__ import annotations

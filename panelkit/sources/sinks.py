@@ -1,7 +1,10 @@
 """Sinks: result files and published table snapshots.
 
-``write_result_csv`` saves a result as a headered CSV folder, replacing the
-previous run's output.
+Nothing here deletes or overwrites an existing folder: every write goes to a
+new version folder, and readers take the newest committed one.
+
+``write_result_csv`` saves a result as a headered CSV folder per run; the
+newest run's folder replaces the earlier output for every reader.
 
 ``publish_snapshot`` / ``read_snapshot`` give a stored table that is replaced
 as a whole: each publish writes a new ``version=<stamp>`` folder under the
@@ -21,20 +24,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_result_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as headered CSV at ``path``, replacing earlier output.
+def write_result_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
+    """Write ``df`` as a new headered CSV folder under ``root``; returns its path.
 
+    Each run writes its own ``version=`` folder; ``read_result_csv`` returns
+    the newest committed one, so a rerun replaces the earlier output.
     ``single_file`` coalesces to one part file; use it only for results whose
     size is bounded by a parameter (a top-N list), never for tables that grow
     with the data.
     """
+    path = f"{root.rstrip('/')}/{new_version()}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
-def read_result_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+def read_result_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed result written under ``root``."""
+    return spark.read.schema(schema).option("header", True).csv(current_snapshot_path(spark, root))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -32,7 +32,6 @@ counts.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,11 +43,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from panelkit.functions.measures import all_present
 from panelkit.operators.panel import build_panel, keyed
 from panelkit.sources.sinks import committed_versions, publish_snapshot
-from panelkit.streaming.upsert import change_log, report_stream, write_batch
+from panelkit.streaming.upsert import (
+    batch_of,
+    batch_version,
+    change_log,
+    committed_batch,
+    committed_paths,
+    report_stream,
+    write_batch,
+)
 
 DELTA_SCHEMA = "continent string, year_month string, d_cases double, d_deaths double, d_rows long"
 STATE_SCHEMA = "micros long, row_id long, continent string, cases double, deaths double"
 TOTALS_SCHEMA = "continent string, year_month string, cases double, deaths double, rows long"
+RECOMPUTED_SCHEMA = "year_month string, continent string, cases double, deaths double, batch_id long"
 
 
 def _counted(continent, cases, deaths) -> bool:
@@ -96,30 +104,22 @@ def contribution_deltas(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _version_name(batch_id: int) -> str:
-    return f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def _batch_of(version: str) -> int:
-    return int(version.split("=")[1].split("-")[0])
-
-
 def apply_deltas(deltas: DataFrame, batch_id: int, totals_root: str) -> None:
     """Add one batch's deltas to the latest totals and publish them under the batch id."""
     spark = deltas.sparkSession
     versions = committed_versions(spark, totals_root)
-    if any(_batch_of(v) == batch_id for v in versions):
+    if any(batch_of(v) == batch_id for v in versions):
         return
     change = deltas.groupBy("continent", "year_month").agg(
         F.sum("d_cases").alias("cases"), F.sum("d_deaths").alias("deaths"), F.sum("d_rows").alias("rows")
     )
-    earlier = [v for v in versions if _batch_of(v) < batch_id]
+    earlier = [v for v in versions if batch_of(v) < batch_id]
     if earlier:
         change = spark.read.schema(TOTALS_SCHEMA).parquet(f"{totals_root}/{earlier[-1]}").unionByName(change)
     totals = change.groupBy("continent", "year_month").agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
     )
-    publish_snapshot(totals.coalesce(1), totals_root, version=_version_name(batch_id))
+    publish_snapshot(totals.coalesce(1), totals_root, version=batch_version(batch_id))
 
 
 def month_totals(panel_rows: DataFrame) -> DataFrame:
@@ -131,19 +131,20 @@ def month_totals(panel_rows: DataFrame) -> DataFrame:
 
 
 def recompute_months(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write the batch's winners, then the totals of every month it touched."""
     spark = batch.sparkSession
     winners = write_batch(batch, batch_id, store)
-    months = [r[0] for r in winners.select("year_month").distinct().collect()]
-    if not months:
+    totals_root = f"{store}/totals"
+    if committed_batch(spark, totals_root, batch_id) is not None:
         return
+    months = [r[0] for r in winners.select("year_month").distinct().collect()]
     log = change_log(spark, store).where(F.col("year_month").isin(*months))
     current = build_panel(log, columns=["continent", "new_cases", "new_deaths"]).withColumn(
         "year_month", F.date_format("date", "yyyy-MM")
     )
-    totals = month_totals(current)
     marker = spark.createDataFrame([(m,) for m in months], "year_month string")
-    out = marker.join(totals, "year_month", "left")
-    out.write.mode("overwrite").parquet(f"{store}/totals/batch_id={batch_id}")
+    out = marker.join(month_totals(current), "year_month", "left").withColumn("batch_id", F.lit(batch_id))
+    publish_snapshot(out.coalesce(1), totals_root, version=batch_version(batch_id))
 
 
 def start_month_totals(
@@ -186,7 +187,10 @@ def read_totals(spark: SparkSession, store: str, method: str = "recompute") -> D
 
 def _read_recomputed(spark: SparkSession, store: str) -> DataFrame:
     """Per month, the totals of the latest batch that recomputed it."""
-    written = spark.read.parquet(f"{store}/totals")
+    paths = committed_paths(spark, f"{store}/totals")
+    if not paths:
+        return spark.createDataFrame([], "continent string, year_month string, cases double, deaths double")
+    written = spark.read.schema(RECOMPUTED_SCHEMA).parquet(*paths)
     latest = Window.partitionBy("year_month")
     newest = written.withColumn("_last", F.max("batch_id").over(latest)).where(F.col("batch_id") == F.col("_last"))
     return newest.where(F.col("continent").isNotNull()).select("continent", "year_month", "cases", "deaths")

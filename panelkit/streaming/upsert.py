@@ -8,12 +8,12 @@ micro-batch is handled in ``foreachBatch``:
    with the greatest (reported_at, row_id), with the same partial aggregate
    as the batch ingest;
 3. the winners are written as the batch's slice of the change log,
-   ``changes/batch_id=<n>/year_month=<yyyy-MM>/``.
+   ``changes/version=<batch id>-<attempt>/year_month=<yyyy-MM>/``.
 
-Every write targets a folder named by the batch id and replaces it, so a
-batch replayed after a failure rewrites the same files: nothing is lost or
-applied twice, and Spark's checkpoint records which input files each batch
-consumed. The stored panel is the change log read with the same rule, the
+Readers use only committed slices (those with Spark's ``_SUCCESS`` marker),
+and a batch replayed after a failure skips the writes it already committed,
+so nothing is lost or applied twice; Spark's checkpoint records which input
+files each batch consumed. No folder is ever overwritten. The stored panel is the change log read with the same rule, the
 greatest (reported_at, row_id) per (location, date), so a late delivery of
 any age wins exactly when it is newer, whatever order the batches ran in.
 ``compact_panel`` folds the change log into a published snapshot.
@@ -21,14 +21,23 @@ any age wins exactly when it is newer, whatever order the batches ran in.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.functions.calendar import year_month
 from panelkit.operators.panel import build_panel, keyed, quarantined
 from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
-from panelkit.sources.sinks import publish_snapshot
+from panelkit.sources.sinks import committed_versions, publish_snapshot
+
+
+CHANGE_SCHEMA = T.StructType(
+    REPORTS_SCHEMA.fields
+    + [T.StructField("version", T.StringType(), True), T.StructField("year_month", T.StringType(), True)]
+)
 
 
 def report_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,12 +63,31 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     return winners.withColumn("year_month", year_month("date"))
 
 
+def batch_version(batch_id: int) -> str:
+    """A fresh folder name for one attempt at writing a batch."""
+    return f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_of(version: str) -> int:
+    return int(version.split("=")[1].split("-")[0])
+
+
+def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed folder of ``batch_id`` under ``root``, if an attempt finished."""
+    done = [v for v in committed_versions(spark, root) if batch_of(v) == batch_id]
+    return f"{root}/{done[-1]}" if done else None
+
+
 def write_batch(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Write one micro-batch's quarantine rows and winners; returns the winners as written."""
-    quarantined(batch).write.mode("overwrite").parquet(f"{store}/quarantine/batch_id={batch_id}")
-    target = f"{store}/changes/batch_id={batch_id}"
-    batch_winners(keyed(batch)).write.mode("overwrite").partitionBy("year_month").parquet(target)
-    return batch.sparkSession.read.parquet(target)
+    """Write one micro-batch's quarantine rows and winners; returns the winners as stored."""
+    spark = batch.sparkSession
+    if committed_batch(spark, f"{store}/quarantine", batch_id) is None:
+        publish_snapshot(quarantined(batch), f"{store}/quarantine", version=batch_version(batch_id))
+    changes = f"{store}/changes"
+    target = committed_batch(spark, changes, batch_id)
+    if target is None:
+        target = publish_snapshot(batch_winners(keyed(batch)), changes, ("year_month",), version=batch_version(batch_id))
+    return spark.read.option("basePath", target).parquet(target)
 
 
 def start_upsert(
@@ -81,8 +109,25 @@ def start_upsert(
     return writer.start()
 
 
+def committed_paths(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{v}" for v in committed_versions(spark, root)]
+
+
 def change_log(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.option("basePath", f"{store}/changes").parquet(f"{store}/changes")
+    """Every committed batch slice of the change log, with ``version`` and ``year_month``."""
+    root = f"{store}/changes"
+    paths = committed_paths(spark, root)
+    if not paths:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return spark.read.schema(CHANGE_SCHEMA).option("basePath", root).parquet(*paths)
+
+
+def quarantine_log(spark: SparkSession, store: str) -> DataFrame:
+    """Rows set aside by the committed batches."""
+    paths = committed_paths(spark, f"{store}/quarantine")
+    if not paths:
+        return spark.createDataFrame([], REPORTS_SCHEMA)
+    return spark.read.schema(REPORTS_SCHEMA).parquet(*paths)
 
 
 def read_stored_panel(spark: SparkSession, store: str) -> DataFrame:

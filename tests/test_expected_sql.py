@@ -1,4 +1,4 @@
-"""Every preset with reference SQL gives the same rows as DuckDB over the same tables.
+"""Every preset gives the rows its SQL states, run by DuckDB over the same tables.
 
 Runs on the dirty sample (nulls, repeats, repeated keys) and on sf0.01.
 """
@@ -92,7 +92,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
+def test_matches_its_sql(spark, data_root, folder, job, sql, ordered):
     tables_dir = f"{data_root}/{folder}"
     got = job(spark, tables_dir).collect()
     want = duck(tables_dir).sql(sql).fetchall()

@@ -39,13 +39,14 @@ def test_refresh_replaces_the_stored_panel(spark, data_root, tmp_path):
 
 
 def test_result_csv_round_trip(spark, tmp_path):
+    # Made-up names, with an accent and a quoted comma.
     df = spark.createDataFrame([("Ärden", 1.5), ("B, Rep.", None), ("C", 1e-7)], "location string, value double")
-    path = str(tmp_path / "out")
-    write_result_csv(df, path, single_file=True)
-    write_result_csv(df, path, single_file=True)  # a rerun replaces the earlier output
-    back = read_result_csv(spark, path, "location string, value double")
+    root = str(tmp_path / "out")
+    write_result_csv(df.limit(1), root, single_file=True)
+    latest = write_result_csv(df, root, single_file=True)  # a rerun replaces the earlier output
+    back = read_result_csv(spark, root, "location string, value double")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    assert len([f for f in os.listdir(latest) if f.endswith(".csv")]) == 1
 
 
 def test_stored_panel_reads_prune_month_folders(spark, data_root, tmp_path):

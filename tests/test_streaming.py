@@ -57,7 +57,7 @@ def test_upsert_survives_stop_and_restart(spark, data_root, tmp_path):
     expected = build_panel(reports)
     assert first_run < stored.count() == expected.count()
     assert as_rows(stored.collect()) == as_rows(expected.select(*stored.columns).collect())
-    assert spark.read.parquet(f"{store}/quarantine").count() == reports.where("location IS NULL OR date IS NULL").count()
+    assert upsert.quarantine_log(spark, store).count() == reports.where("location IS NULL OR date IS NULL").count()
 
 
 @pytest.mark.parametrize("method", ["recompute", "incremental"])
