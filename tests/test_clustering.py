@@ -114,3 +114,26 @@ def test_projections_cover_every_pair_and_triple(spark):
     want = {"|".join(p) for p in itertools.combinations("fgh", 2)} | {"f|g|h"}
     assert set(got) == want
     assert got["f|h"] == (1.0, 3.0, None) and got["f|g|h"] == (1.0, 2.0, 3.0)
+
+
+@pytest.mark.parametrize("preset", ["cluster_indicators", "cluster_with_survey", "cluster_with_yearly"])
+def test_presets_meet_the_assignment_rules(spark, data_root, preset):
+    from panelkit.plans import clustering as plans
+
+    out = getattr(plans, preset)(spark, f"{data_root}/sf0.01")
+    features = out.columns[3:]
+    rows = out.collect()
+    assert [r["id"] for r in rows] == list(range(1, len(rows) + 1))
+    names = [r["location"] for r in rows]
+    assert names == sorted(names) and len(set(names)) == len(names)
+    z = {r["location"]: tuple(r[f"z_{f}"] for f in features) for r in cl.standardize(out, features).collect()}
+    label = {r["location"]: r["cluster"] for r in rows}
+    k = len(set(label.values()))
+    assert 2 <= k <= 9
+    means = {}
+    for c in set(label.values()):
+        members = [z[n] for n in label if label[n] == c]
+        means[c] = tuple(sum(v) / len(members) for v in zip(*members))
+    for name, c in label.items():
+        own = sum((a - b) ** 2 for a, b in zip(z[name], means[c]))
+        assert all(own <= sum((a - b) ** 2 for a, b in zip(z[name], m)) + 1e-9 for m in means.values())
