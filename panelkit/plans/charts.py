@@ -53,7 +53,7 @@ FROM r WHERE pos <= {GROUP_N}"""
 
 def category_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of the three highest GDP per capita values per continent."""
-    panel = build_panel(reports_in(spark, tables_dir))
+    panel = build_panel(reports_in(spark, tables_dir), ("location", "date", "continent", INDICATOR))
     ranked = ind.top_per_continent(panel, INDICATOR, GROUP_N, highest=True, position="position")
     return cd.category_bars(ranked, INDICATOR)
 
@@ -69,7 +69,8 @@ SELECT continent, CASE WHEN tc = 0 THEN NULL ELSE round(100.0 * cases / tc, 2) E
 
 def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each continent's percentage of the preset month's new cases and deaths."""
-    return cd.share_of_total(rollups.month_by_group(build_panel(reports_in(spark, tables_dir)), YEAR, MONTH))
+    panel = build_panel(reports_in(spark, tables_dir), ("location", "date", "continent", "new_cases", "new_deaths"))
+    return cd.share_of_total(rollups.month_by_group(panel, YEAR, MONTH))
 
 
 CALENDAR_LABELS_SQL = f"""SELECT DISTINCT year(date) AS year, month(date) AS month, strftime(date, '%Y-%m') AS year_month,

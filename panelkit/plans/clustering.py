@@ -25,8 +25,9 @@ SURVEY_FEATURES = ("total_deaths_per_million", "importance_strongly_agree")
 YEARLY_FEATURES = ("total_deaths_per_million", "physicians_per_thousand")
 
 
-def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_panel(reports_in(spark, tables_dir))
+def _panel(spark: SparkSession, tables_dir: str, features=FEATURES) -> DataFrame:
+    """The panel columns the feature tables read, deduped in the compact struct form."""
+    return build_panel(reports_in(spark, tables_dir), ("location", "date", "continent", *features))
 
 
 def _latest_sql(features) -> str:
@@ -55,7 +56,7 @@ FROM lf JOIN sf ON lf.location = sf.location"""
 def features_with_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest deaths per million joined with the latest importance 'strongly agree' share."""
     long = sv.survey_long(survey_in(spark, tables_dir))
-    return ft.features_with_survey(_panel(spark, tables_dir), long)
+    return ft.features_with_survey(_panel(spark, tables_dir, ("total_deaths_per_million",)), long)
 
 
 FEATURES_WITH_YEARLY_SQL = f"""WITH {_latest_sql(("total_deaths_per_million",))}, {YEARLY_LONG_SQL},
@@ -67,7 +68,7 @@ FROM lf JOIN ly ON lf.location = ly.location"""
 def features_with_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest deaths per million joined with the latest doctors per 1,000 people."""
     latest = yr.latest_yearly_value(yearly_in(spark, tables_dir))
-    return ft.features_with_yearly(_panel(spark, tables_dir), latest)
+    return ft.features_with_yearly(_panel(spark, tables_dir, ("total_deaths_per_million",)), latest)
 
 
 ENTITY_ORDINAL_SQL = f"""WITH {PANEL_SQL}
@@ -77,7 +78,7 @@ SELECT location, row_number() OVER (ORDER BY location) AS id FROM (
 
 def entity_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids 1..n for the real locations in name order."""
-    return dense_ids(real_places(_panel(spark, tables_dir).select("location")))
+    return dense_ids(real_places(build_panel(reports_in(spark, tables_dir)).select("location")))
 
 
 def _z_sql() -> str:

@@ -29,8 +29,14 @@ from panelkit.sources.readers import reports_in
 from panelkit.spec import measure_pair
 
 
-def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_panel(reports_in(spark, tables_dir))
+def _panel(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The panel built from the feed; ``columns`` names what a job reads when
+    it includes text columns, so the compact struct dedupe is used."""
+    return build_panel(reports_in(spark, tables_dir), columns)
+
+
+_GROUP_NEW = ("location", "date", "continent", "new_cases", "new_deaths")
+_GROUP_TOTAL = ("location", "date", "continent", "total_cases", "total_deaths")
 
 
 # ---------------------------------------------------------------- slices
@@ -180,7 +186,7 @@ AND new_cases IS NOT NULL AND new_deaths IS NOT NULL GROUP BY continent"""
 
 def month_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total new cases and deaths per continent in the preset month."""
-    return rollups.month_by_group(_panel(spark, tables_dir), YEAR, MONTH)
+    return rollups.month_by_group(_panel(spark, tables_dir, _GROUP_NEW), YEAR, MONTH)
 
 
 GROUP_MONTHLY_SERIES_SQL = f"""WITH {PANEL_SQL}
@@ -190,7 +196,7 @@ FROM panel WHERE continent IS NOT NULL AND new_cases IS NOT NULL AND new_deaths
 
 def group_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total new cases and deaths per continent for every month."""
-    return rollups.group_monthly_series(_panel(spark, tables_dir))
+    return rollups.group_monthly_series(_panel(spark, tables_dir, _GROUP_NEW))
 
 
 CUMULATIVE_BY_GROUP_SQL = f"""WITH {PANEL_SQL}
@@ -201,12 +207,12 @@ GROUP BY continent"""
 
 def cumulative_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of published cumulative totals per continent on the preset date."""
-    return rollups.cumulative_by_group(_panel(spark, tables_dir), DAY)
+    return rollups.cumulative_by_group(_panel(spark, tables_dir, _GROUP_TOTAL), DAY)
 
 
 def approx_case_quantiles_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily new cases per continent and month."""
-    return rollups.case_quantiles_by_group(_panel(spark, tables_dir))
+    return rollups.case_quantiles_by_group(_panel(spark, tables_dir, _GROUP_NEW))
 
 
 def approx_reporting_places(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,14 +8,15 @@ from panelkit.operators import indicators as ind
 from panelkit.operators.panel import build_panel
 from panelkit.plans.common import FIRST_PLACE_SQL, GROUP_N, INDICATOR, PANEL_SQL, PSEUDO_SQL, TOP_N, first_places
 from panelkit.sources.readers import reports_in
-from panelkit.spec import DEMOGRAPHIC, ECONOMIC
+from panelkit.spec import DEMOGRAPHIC, ECONOMIC, INDICATOR_CHOICES
 
 
-def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_panel(reports_in(spark, tables_dir))
+def _panel(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    return build_panel(reports_in(spark, tables_dir), columns)
 
 
 I = INDICATOR
+_GROUPED = ("location", "date", "continent", I)
 
 INDICATOR_ENTITY_SQL = f"""WITH {PANEL_SQL}
 SELECT DISTINCT location, {I} AS value FROM panel WHERE location = {FIRST_PLACE_SQL}"""
@@ -75,7 +76,7 @@ SELECT continent, avg(value) AS mean, min(value) AS min, max(value) AS max FROM
 
 def indicator_group_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, minimum and maximum GDP per capita per continent."""
-    return ind.indicator_group_stats(_panel(spark, tables_dir), I)
+    return ind.indicator_group_stats(_panel(spark, tables_dir, _GROUPED), I)
 
 
 def _per_group_sql(order: str) -> str:
@@ -91,12 +92,12 @@ BOTTOM_PER_GROUP_SQL = _per_group_sql("ASC")
 
 def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three locations with the highest GDP per capita in each continent."""
-    return ind.top_per_continent(_panel(spark, tables_dir), I, GROUP_N, highest=True)
+    return ind.top_per_continent(_panel(spark, tables_dir, _GROUPED), I, GROUP_N, highest=True)
 
 
 def bottom_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three locations with the lowest GDP per capita in each continent."""
-    return ind.top_per_continent(_panel(spark, tables_dir), I, GROUP_N, highest=False)
+    return ind.top_per_continent(_panel(spark, tables_dir, _GROUPED), I, GROUP_N, highest=False)
 
 
 def _profile_sql(cols) -> str:
@@ -136,12 +137,14 @@ def population_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def economic_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continent means of the economic indicators."""
-    return ind.economic_by_group(_panel(spark, tables_dir))
+    columns = ["location", "date", "continent", *ECONOMIC]
+    return ind.economic_by_group(build_panel(reports_in(spark, tables_dir), columns=columns))
 
 
 def population_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continent means of the demographic indicators."""
-    return ind.population_by_group(_panel(spark, tables_dir))
+    columns = ["location", "date", "continent", *DEMOGRAPHIC]
+    return ind.population_by_group(build_panel(reports_in(spark, tables_dir), columns=columns))
 
 
 def _labels_sql() -> str:
@@ -158,5 +161,10 @@ INDICATOR_LABELS_SQL = _labels_sql()
 
 
 def indicator_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each real location's latest indicator values with display names."""
-    return ind.indicator_labels(_panel(spark, tables_dir))
+    """Each real location's latest indicator values with display names.
+
+    Sixteen value columns travel through the dedupe as one struct, which
+    shuffles one ordering key per row instead of one per column.
+    """
+    columns = ["location", "date", *INDICATOR_CHOICES]
+    return ind.indicator_labels(build_panel(reports_in(spark, tables_dir), columns=columns))
