@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import label_of_year_month, month_label, year_month
@@ -39,13 +39,16 @@ def category_bars(ranked: DataFrame, series_name: str, facet: str = "continent",
 def share_of_total(groups: DataFrame, key: str = "continent", measures: Sequence[str] = ("cases", "deaths")) -> DataFrame:
     """Each group's percentage of the total, rounded half up to 2 decimals; null on a zero total.
 
-    The totals are one global aggregate (one row), joined back as a broadcast.
+    ``groups`` holds one row per group (a handful of continents), so the
+    totals are a window over all of its rows in one partition.
     """
-    totals = groups.agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
-    joined = groups.crossJoin(F.broadcast(totals))
-    return joined.select(
+    everything = Window.partitionBy()
+    return groups.select(
         key,
-        *[F.round(F.try_divide(F.lit(100.0) * F.col(m), F.col(f"_t_{m}")), 2).alias(f"{m}_pct") for m in measures],
+        *[
+            F.round(F.try_divide(F.lit(100.0) * F.col(m), F.sum(m).over(everything)), 2).alias(f"{m}_pct")
+            for m in measures
+        ],
     )
 
 

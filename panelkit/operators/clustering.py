@@ -39,17 +39,19 @@ def standardize(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("
     """The ``keep`` columns plus one ``z_<feature>`` column per feature.
 
     z = (x - mean) / s with the sample standard deviation; z is 0 when s is
-    0 or undefined (a single row). The statistics come from one global
-    aggregate (one row), joined back as a broadcast.
+    0 or undefined (a single row). The statistics are one global aggregate,
+    a single row whatever the input size, fetched once and applied as
+    literals.
     """
-    stats = df.agg(*[F.avg(f).alias(f"_m_{f}") for f in features], *[F.stddev_samp(f).alias(f"_s_{f}") for f in features])
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = df.agg(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_samp(f).alias(f"s_{f}") for f in features]).first()
 
     def z(f: str):
-        s = F.col(f"_s_{f}")
-        return F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(f) - F.col(f"_m_{f}")) / s)
+        mean, sd = stats[f"m_{f}"], stats[f"s_{f}"]
+        if mean is None or sd is None or sd == 0:
+            return F.lit(0.0)
+        return (F.col(f) - F.lit(float(mean))) / F.lit(float(sd))
 
-    return joined.select(*keep, *[z(f).alias(z_name(f)) for f in features])
+    return df.select(*keep, *[z(f).alias(z_name(f)) for f in features])
 
 
 def _vector(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
