@@ -93,3 +93,23 @@ def test_numeric_queries_use_a_hash_aggregate(spark, data_root):
     panel = build_panel(reports_in(spark, f"{data_root}/sf0.001")).select("location", "date", "new_cases")
     plan = panel._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_delivery_order_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from panelkit.operators.panel import delivery_order
+
+    stamps = st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2200, 1, 1))
+    ids = st.integers(min_value=-(2**63), max_value=2**63 - 1)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(stamps, ids), min_size=2, max_size=40))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "reported_at timestamp, row_id long")
+        by_key = [tuple(r) for r in df.orderBy(delivery_order()).collect()]
+        by_pair = [tuple(r) for r in df.orderBy("reported_at", "row_id").collect()]
+        assert by_key == by_pair
+
+    check()

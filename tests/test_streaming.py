@@ -76,3 +76,20 @@ def test_month_totals_stream_equals_batch(spark, data_root, tmp_path, method):
     got = monthly.read_totals(spark, store, method)
     want = group_monthly_series(build_panel(reports))
     assert as_rows(got.collect()) == as_rows(want.select(*got.columns).collect())
+
+
+def test_compacted_stream_panel_is_a_snapshot(spark, data_root, tmp_path):
+    from panelkit.plans import jobs
+
+    reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i, part in enumerate(parts):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), inbox / f"{i}-{f}")
+    store, ckpt, panel_dir = str(tmp_path / "store"), str(tmp_path / "ckpt"), str(tmp_path / "panel")
+    upsert.start_upsert(spark, str(inbox), store, ckpt, files_per_batch=1).awaitTermination()
+    upsert.compact_panel(spark, store, panel_dir)
+    stored = jobs.read_panel(spark, panel_dir)
+    assert as_rows(stored.collect()) == as_rows(build_panel(reports).select(*stored.columns).collect())
