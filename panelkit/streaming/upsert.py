@@ -13,9 +13,11 @@ micro-batch is handled in ``foreachBatch``:
 Readers use only committed slices (those with Spark's ``_SUCCESS`` marker),
 and a batch replayed after a failure skips the writes it already committed,
 so nothing is lost or applied twice; Spark's checkpoint records which input
-files each batch consumed. No folder is ever overwritten. The stored panel is the change log read with the same rule, the
-greatest (reported_at, row_id) per (location, date), so a late delivery of
-any age wins exactly when it is newer, whatever order the batches ran in.
+files each batch consumed. No folder is ever overwritten.
+
+The stored panel is the change log read with the same rule, the greatest
+(reported_at, row_id) per (location, date), so a late delivery of any age
+wins exactly when it is newer, whatever order the batches ran in.
 ``compact_panel`` folds the change log into a published snapshot.
 """
 
@@ -33,7 +35,6 @@ from panelkit.operators.panel import build_panel, keyed, quarantined
 from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
 from panelkit.sources.sinks import committed_versions, publish_snapshot
 
-
 CHANGE_SCHEMA = T.StructType(
     REPORTS_SCHEMA.fields
     + [T.StructField("version", T.StringType(), True), T.StructField("year_month", T.StringType(), True)]
@@ -60,7 +61,9 @@ def report_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 def batch_winners(batch: DataFrame) -> DataFrame:
     """One row per (location, date) of a batch: its newest delivery, NaN as null."""
     winners = build_panel(batch, columns=REPORT_NAMES)
-    return winners.withColumn("year_month", year_month("date"))
+    # Rebalanced by month so each write task produces a few well-sized files
+    # of one month rather than a sliver of every month the batch touched.
+    return winners.withColumn("year_month", year_month("date")).hint("rebalance", "year_month")
 
 
 def batch_version(batch_id: int) -> str:
@@ -131,8 +134,12 @@ def quarantine_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_stored_panel(spark: SparkSession, store: str) -> DataFrame:
-    """The stored panel: the newest delivery per (location, date) across the change log."""
-    return build_panel(change_log(spark, store).select(*REPORT_NAMES))
+    """The stored panel: the newest delivery per (location, date) across the change log.
+
+    All columns travel through the dedupe as one struct; to read a few
+    columns only, apply ``build_panel`` to ``change_log`` with those columns.
+    """
+    return build_panel(change_log(spark, store).select(*REPORT_NAMES), columns=REPORT_NAMES)
 
 
 def compact_panel(spark: SparkSession, store: str, panel_dir: str) -> str:
