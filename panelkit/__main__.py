@@ -1,6 +1,6 @@
 """Run one preset job from the command line, for example under spark-submit.
 
-    spark-submit --py-files panelkit.zip -m panelkit plans.jobs:month_most_cases /data/tables
+    spark-submit --py-files panelkit.zip panelkit/__main__.py plans.jobs:month_most_cases /data/tables
     python -m panelkit plans.daily:month_by_group /data/tables --show 20
 
 The job is named as ``module:function`` under ``panelkit``; it receives the
