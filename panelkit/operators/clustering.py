@@ -114,8 +114,9 @@ def choose_k(
 
     k is capped by the number of distinct points. ``score_on='raw'`` scores
     the unscaled features with labels from the scaled fit; ``'scaled'``
-    scores the space the fit used. A fit that collapses to one cluster gets
-    no score and cannot win; ties go to the smaller k.
+    scores the space the fit used. A fit that leaves a cluster empty gets no
+    score and cannot win, so the chosen labelling uses all k labels; ties go
+    to the smaller k.
 
     The fits are independent, so up to ``parallelism`` of them are submitted
     at once from driver threads (as Spark ML's cross-validation does); each
@@ -127,7 +128,11 @@ def choose_k(
 
     def fit_and_score(k: int):
         model = fit_kmeans(points, k, seed=seed)
-        return k, silhouette_score(model.transform(points), col, "cluster"), model
+        labelled = model.transform(points)
+        # A fit that left a cluster empty does not use all k labels: no score.
+        if labelled.select("cluster").distinct().count() < k:
+            return k, None, model
+        return k, silhouette_score(labelled, col, "cluster"), model
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
         results = sorted(pool.map(fit_and_score, todo), key=lambda r: r[0])

@@ -92,3 +92,12 @@ def test_month_key_is_half_open(spark):
 
     assert month_bounds(2020, 12) == (dt.date(2020, 12, 1), dt.date(2021, 1, 1))
     assert month_bounds(2021, 2) == (dt.date(2021, 2, 1), dt.date(2021, 3, 1))
+
+
+def test_entity_numbering_has_no_global_row_number(spark, data_root):
+    from panelkit.plans import clustering
+
+    plan = plan_of(clustering.entity_ordinal(spark, f"{data_root}/sf0.01"))
+    assert "row_number()" not in plan
+    # The one single-partition step is the prefix sum over per-partition counts.
+    assert plan.count("Exchange SinglePartition") == 1 and "HashAggregate(keys=[_part" in plan
