@@ -20,7 +20,6 @@ from panelkit.plans.common import (
     PANEL_SQL,
     PERIOD,
     PSEUDO_SQL,
-    SECOND_PLACE_SQL,
     TOP_N,
     YEAR,
     first_places,
