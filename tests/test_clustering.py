@@ -137,3 +137,27 @@ def test_presets_meet_the_assignment_rules(spark, data_root, preset):
     for name, c in label.items():
         own = sum((a - b) ** 2 for a, b in zip(z[name], means[c]))
         assert all(own <= sum((a - b) ** 2 for a, b in zip(z[name], m)) + 1e-9 for m in means.values())
+
+
+def test_kmeans_and_choose_k_presets(spark, data_root):
+    from panelkit.plans import clustering as plans
+
+    tables_dir = f"{data_root}/sf0.01"
+    z = {r["location"]: tuple(r[1:]) for r in plans.standardize(spark, tables_dir).collect()}
+    label = {r["location"]: r["cluster"] for r in plans.kmeans_fixed_k(spark, tables_dir).collect()}
+    assert set(label) == set(z) and set(label.values()) == {0, 1}
+    means = {}
+    for c in (0, 1):
+        members = [z[n] for n in label if label[n] == c]
+        means[c] = tuple(sum(v) / len(members) for v in zip(*members))
+    for name, c in label.items():
+        own = sum((a - b) ** 2 for a, b in zip(z[name], means[c]))
+        assert own <= sum((a - b) ** 2 for a, b in zip(z[name], means[1 - c])) + 1e-9
+
+    curve = plans.choose_k(spark, tables_dir).orderBy("k").collect()
+    assert [r["k"] for r in curve] == list(range(2, 2 + len(curve))) and len(curve) <= 8
+    best = [r for r in curve if r["is_best"]]
+    assert len(best) == 1
+    scored = [r for r in curve if r["silhouette"] is not None]
+    top = max(r["silhouette"] for r in scored)
+    assert best[0]["silhouette"] == top and best[0]["k"] == min(r["k"] for r in scored if r["silhouette"] == top)
