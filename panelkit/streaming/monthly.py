@@ -32,8 +32,10 @@ counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,33 +61,42 @@ TOTALS_SCHEMA = "continent string, year_month string, cases double, deaths doubl
 RECOMPUTED_SCHEMA = "year_month string, continent string, cases double, deaths double, batch_id long"
 
 
+def _missing(value) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
 def _counted(continent, cases, deaths) -> bool:
-    return continent is not None and not pd.isna(continent) and not pd.isna(cases) and not pd.isna(deaths)
+    return not (_missing(continent) or _missing(cases) or _missing(deaths))
 
 
 def _replace_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the change in contribution when a newer delivery replaces a key's winner."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    best = None
+    for frame in batches:
+        if not len(frame):
+            continue
+        micros, row_ids = frame["micros"].to_numpy(), frame["row_id"].to_numpy()
+        i = int(np.lexsort((row_ids, micros))[-1])
+        candidate = (int(micros[i]), int(row_ids[i]), frame["continent"].iat[i], frame["cases"].iat[i], frame["deaths"].iat[i])
+        if best is None or candidate[:2] > best[:2]:
+            best = candidate
+    if best is None:
         return
-    rows = pd.concat(frames).sort_values(["micros", "row_id"])
-    best = rows.iloc[-1]
-    new = (int(best["micros"]), int(best["row_id"]))
     old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= new:
+    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
         return
-    year_month = pd.Timestamp(key[1]).strftime("%Y-%m")
+    cont = None if _missing(best[2]) else best[2]
+    cases = None if _missing(best[3]) else float(best[3])
+    deaths = None if _missing(best[4]) else float(best[4])
+    year_month = key[1].strftime("%Y-%m")
     out = []
     if old is not None and _counted(old[2], old[3], old[4]):
         out.append((old[2], year_month, -float(old[3]), -float(old[4]), -1))
-    cont = None if pd.isna(best["continent"]) else best["continent"]
-    cases = None if pd.isna(best["cases"]) else float(best["cases"])
-    deaths = None if pd.isna(best["deaths"]) else float(best["deaths"])
     if _counted(cont, cases, deaths):
         out.append((cont, year_month, cases, deaths, 1))
-    state.update((new[0], new[1], cont, cases, deaths))
+    state.update((best[0], best[1], cont, cases, deaths))
     if out:
-        yield pd.DataFrame(out, columns=["continent", "year_month", "d_cases", "d_deaths", "d_rows"])
+        yield pd.DataFrame.from_records(out, columns=["continent", "year_month", "d_cases", "d_deaths", "d_rows"])
 
 
 def contribution_deltas(deliveries: DataFrame) -> DataFrame:
