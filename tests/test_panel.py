@@ -113,3 +113,34 @@ def test_delivery_order_property(spark):
         assert by_key == by_pair
 
     check()
+
+
+def test_build_panel_matches_brute_force(spark):
+    import math
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up deliveries: few places and days so keys repeat, copies share a row id.
+    place = st.sampled_from(["A", "B", "World", None])
+    day = st.sampled_from([D1, D1 + dt.timedelta(days=1), None])
+    at = st.sampled_from([T, T + dt.timedelta(hours=5), T + dt.timedelta(days=2)])
+    cases = st.one_of(st.none(), st.just(float("nan")), st.floats(min_value=-5, max_value=50, allow_nan=False))
+    delivery = st.tuples(place, day, cases, at)
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(delivery, min_size=1, max_size=25), st.data())
+    def check(rows, data):
+        feed_rows = [(i + 1, *r) for i, r in enumerate(rows)]
+        copies = data.draw(st.lists(st.sampled_from(feed_rows), max_size=5))
+        feed_rows = feed_rows + copies
+        want = {}
+        for row_id, loc, d, c, a in feed_rows:
+            if loc is None or d is None:
+                continue
+            if (loc, d) not in want or (a, row_id) > want[(loc, d)][0]:
+                want[(loc, d)] = ((a, row_id), None if c is None or math.isnan(c) else c)
+        got = {(r["location"], r["date"]): r["new_cases"] for r in build_panel(feed(spark, feed_rows)).collect()}
+        assert got == {k: v for k, (_, v) in want.items()}
+
+    check()
