@@ -161,3 +161,21 @@ def test_kmeans_and_choose_k_presets(spark, data_root):
     scored = [r for r in curve if r["silhouette"] is not None]
     top = max(r["silhouette"] for r in scored)
     assert best[0]["silhouette"] == top and best[0]["k"] == min(r["k"] for r in scored if r["silhouette"] == top)
+
+
+def test_dense_ids_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up names over a mixed alphabet, including shared prefixes and accents.
+    names = st.lists(st.text(alphabet="abAZéÄ ßçz", min_size=1, max_size=4), min_size=1, max_size=40)
+
+    @settings(max_examples=5, deadline=None)
+    @given(names, st.integers(min_value=1, max_value=6))
+    def check(values, parts):
+        df = spark.createDataFrame([(v,) for v in values], "location string")
+        got = [tuple(r) for r in dense_ids(df, partitions=parts).orderBy("id").collect()]
+        want = sorted(set(values), key=lambda s: [ord(ch) for ch in s])
+        assert got == [(n, i + 1) for i, n in enumerate(want)]
+
+    check()
