@@ -101,3 +101,37 @@ def test_entity_numbering_has_no_global_row_number(spark, data_root):
     assert "row_number()" not in plan
     # The one single-partition step is the prefix sum over per-partition counts.
     assert plan.count("Exchange SinglePartition") == 1 and "HashAggregate(keys=[_part" in plan
+
+
+def test_fill_gap_days_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from panelkit.operators.derived import fill_gap_days
+
+    start = dt.date(2020, 3, 1)
+    # Made-up panel rows: (place, day offset, cases, deaths), one row per place and day.
+    rows = st.lists(
+        st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(0, 40), st.one_of(st.none(), st.floats(-3, 9)), st.none() | st.floats(0, 2)),
+        min_size=1,
+        max_size=30,
+        unique_by=lambda r: (r[0], r[1]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(rows)
+    def check(values):
+        panel = spark.createDataFrame(
+            [(p, start + dt.timedelta(days=o), c, d) for p, o, c, d in values],
+            "location string, date date, new_cases double, new_deaths double",
+        )
+        want = set()
+        for place in {p for p, *_ in values}:
+            days = {o: (c, d) for p, o, c, d in values if p == place}
+            for o in range(min(days), max(days) + 1):
+                c, d = days.get(o, (0.0, 0.0))
+                want.add((place, start + dt.timedelta(days=o), c, d, o not in days))
+        got = {tuple(r) for r in fill_gap_days(panel).collect()}
+        assert got == want
+
+    check()
