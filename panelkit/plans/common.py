@@ -60,8 +60,11 @@ SECOND_PLACE_SQL = (
 )
 
 
-def first_places(reports: DataFrame, n: int = 2) -> list[str]:
-    """The first ``n`` real location names in text order (a bounded top-N)."""
+def first_places(reports: DataFrame, n: int = 2) -> list[str | None]:
+    """The first ``n`` real location names in text order (a bounded top-N).
+
+    Missing places come back as None, which matches no row.
+    """
     names = (
         reports.where(F.col("location").isNotNull() & ~F.col("location").isin(*PSEUDO_LOCATIONS))
         .select("location")
@@ -70,7 +73,5 @@ def first_places(reports: DataFrame, n: int = 2) -> list[str]:
         .limit(n)
         .collect()
     )
-    out = [r[0] for r in names]
-    while len(out) < n:
-        out.append(out[-1] if out else "")
-    return out
+    out: list[str | None] = [r[0] for r in names]
+    return out + [None] * (n - len(out))

@@ -34,7 +34,8 @@ SURVEY_LONG_SQL = _survey_long_sql()
 BUSIEST_NAME_SQL = "(SELECT name FROM vaccine_survey GROUP BY name ORDER BY count(DISTINCT year) DESC, name LIMIT 1)"
 
 
-def busiest_name(wide: DataFrame) -> str:
+def busiest_name(wide: DataFrame) -> str | None:
+    """The surveyed name with the most distinct waves, ties by name; None if none."""
     row = (
         wide.groupBy("name")
         .agg(F.count_distinct("year").alias("waves"))
@@ -42,7 +43,7 @@ def busiest_name(wide: DataFrame) -> str:
         .limit(1)
         .first()
     )
-    return row[0] if row else ""
+    return row[0] if row else None
 
 
 def ingest_survey(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,12 +27,13 @@ FIRST_COUNTRY_SQL = f"(SELECT min(location) FROM yearly WHERE year = {Y})"
 BUSIEST_REGION_SQL = "(SELECT region FROM countries WHERE region <> '' GROUP BY region ORDER BY count(*) DESC, region LIMIT 1)"
 
 
-def _first_country(long: DataFrame, year: int) -> str:
-    row = long.where(F.col("year") == F.lit(year)).agg(F.min("location")).first()
-    return row[0] if row and row[0] is not None else ""
+def _first_country(long: DataFrame, year: int) -> str | None:
+    """The first country by name with a value in ``year``; None (matching nothing) if none."""
+    return long.where(F.col("year") == F.lit(year)).agg(F.min("location")).first()[0]
 
 
-def busiest_region(geography: DataFrame) -> str:
+def busiest_region(geography: DataFrame) -> str | None:
+    """The non-empty region with the most geography rows, ties by name; None if none."""
     row = (
         geography.where(F.col("region") != F.lit(""))
         .groupBy("region")
@@ -41,7 +42,7 @@ def busiest_region(geography: DataFrame) -> str:
         .limit(1)
         .first()
     )
-    return row[0] if row else ""
+    return row[0] if row else None
 
 
 INGEST_YEARLY_SERIES_SQL = f"WITH {YEARLY_LONG_SQL} SELECT location, year, value FROM yearly"
@@ -142,8 +143,7 @@ REGION_OF_SQL = "SELECT name, region FROM countries WHERE name = (SELECT min(nam
 def region_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region of the first geography name."""
     geo = countries_in(spark, tables_dir)
-    first = geo.agg(F.min("name")).first()[0]
-    return yr.region_of(geo, first if first is not None else "")
+    return yr.region_of(geo, geo.agg(F.min("name")).first()[0])
 
 
 INGEST_GEOGRAPHY_SQL = "SELECT * FROM countries"
