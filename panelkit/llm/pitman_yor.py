@@ -51,6 +51,8 @@ CONCENTRATION = 1.0
 #: From this number on, customers sit down in groups of a sixteenth of those already seated.
 ONE_BY_ONE = 64
 FOLDS, HELD_OUT = 5, 1
+#: Stands for a missing id in packed numbers.
+NO_ID = -(2**63)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _CELLS = "chunk long, bucket int, words binary, cells binary, contexts binary, counts binary"
 _TOKENS = "chunk long, docs binary, lengths binary, places binary"
@@ -88,7 +90,7 @@ def chunks(docs: DataFrame, buckets: int, size: int = CHUNK_TOKENS) -> DataFrame
         cells, place = np.unique(rank[token] * CONTEXTS + context[before], return_inverse=True)
         learned = np.repeat([not is_held_out(i) for i in ids], lengths)
         counts = np.bincount(place[learned], minlength=len(cells))
-        rows = [(number, -1, _pack([-1 if i is None else i for i in ids], "<i8"), _pack(lengths, "<i8"), _pack(place, "<u4"), None, None, None, None)]
+        rows = [(number, -1, _pack([NO_ID if i is None else i for i in ids], "<i8"), _pack(lengths, "<i8"), _pack(place, "<u4"), None, None, None, None)]
         word, of = np.divmod(cells, CONTEXTS)
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         edges = np.searchsorted(word, cuts)
@@ -256,6 +258,7 @@ def score(docs: DataFrame, sweeps: int = SWEEPS, warm_up: int = WARM_UP, chunk_t
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], ["chunk", "bucket", "docs", "lengths", "places"])
 
     def add_up(table: pa.Table) -> pa.Table:
+        types = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
         first, *answers = sorted(table.to_pylist(), key=lambda r: r["bucket"])
         logs = np.concatenate([_unpack(r["docs"], "<f4") for r in answers]).astype(float)
         counts = np.concatenate([np.repeat(_unpack(r["lengths"], "<u4"), _unpack(r["places"], "<u4")) for r in answers])
@@ -263,8 +266,9 @@ def score(docs: DataFrame, sweeps: int = SWEEPS, warm_up: int = WARM_UP, chunk_t
         ids, lengths, place = _unpack(first["docs"], "<i8"), _unpack(first["lengths"], "<i8"), _unpack(first["places"], "<u4")
         starts = np.cumsum(lengths) - lengths
         sums = [np.add.reduceat(x[place], starts) for x in ((counts > 0).astype(np.int64), base, logs)]
-        held_out = [is_held_out(int(i)) for i in ids]
-        return pa.table([pa.array(x) for x in (ids, held_out, lengths, sums[0], np.full(len(ids), learned), sums[1], sums[2])], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        ids = [None if i == NO_ID else i for i in ids.tolist()]
+        held_out = [is_held_out(i) for i in ids]
+        return pa.table([pa.array(x, t) for x, t in zip((ids, held_out, lengths, sums[0], np.full(len(ids), learned), sums[1], sums[2]), types, strict=True)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     fields = "chunk long, bucket int, docs binary, lengths binary, places binary"
     answers = cells.groupBy("bucket").applyInArrow(answer, fields)

@@ -18,7 +18,8 @@ tables in the shared folder; no task and no driver ever holds a whole group.
 
 Rules for odd input: a null or empty text has fingerprint zero and is linked
 like any other. Texts with fewer words than a shingle count as one shingle.
-Repeated rows come out as often as they went in. An empty table gives an empty result.
+Repeated rows come out as often as they went in. A row without an id takes part in no group.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -206,17 +207,30 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: the smallest id reachable over links, itself included."""
     marks = stored(fingerprints(docs, size), "fingerprints")
-    nodes = stored(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    nodes = stored(marks.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     roots = smallest_reachable(near_links(nodes, distance))
     named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return marks.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents that have the smallest id of their group, with their own columns."""
-    groups = near_duplicate_groups(docs, size, distance)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    """The document that has the smallest id of each group, with its own columns.
+
+    Of several rows with that id one stays.
+    """
+    groups = stored(near_duplicate_groups(docs, size, distance).select("doc_id", "component_id"), "near-duplicates")
+
+    def only(ids: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        ids = ids.select(F.col("doc_id").alias("_id"))
+        return rows.join(ids, rows["doc_id"] == ids["_id"], how)
+
+    kept = only(groups.where("doc_id <> component_id").distinct(), "left_anti", docs)
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    repeated = stored(repeated.select("doc_id"), "repeated-ids")
+    return only(repeated, "left_anti", kept).unionAll(only(repeated, "left_semi", kept).dropDuplicates(["doc_id"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
