@@ -18,7 +18,10 @@ mark. Repeated rows are packed each for itself. An empty table gives an empty re
 
 from __future__ import annotations
 
+import gc
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -41,7 +44,10 @@ STEPS = (0.05, 0.5)
 #: How fast a covered length loses its price.
 RATE = 4.0
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+#: Punctuation that may end a word; the apostrophe can begin a token of its own.
+TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+CONTEXTUAL = re.compile("[\u03a3\u0130]")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -49,50 +55,64 @@ _encoders: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Token ids of texts, word by word, with a memory of the words seen.
 
-    The vocabulary's tokens never span white space, so a text's ids are those of its
-    words in a row, and most words of a text have been seen before.
+    The vocabulary's tokens span neither white space nor the border between letters and
+    punctuation, so a text's ids are those of its words in a row, and "Word," is "word" and ",".
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker for each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.for_letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # For lower-case words of letters only, the full rules come down to a split at white space.
+        self.for_letters.normalizer = normalizers.Sequence([])
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
-        plain = [w for w in words if w.lower().isalpha()]
-        groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        rest = [w for w in words if not w.lower().isalpha()]
-        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            self.known, self.stems = {}, {}
+        words_and_stems = [(w, w.rstrip(TAIL)) for w in words]
+        plain = [x for x in words_and_stems if x[1].isalpha()]
+        self._learn_stems(list({s for _, s in plain}.difference(self.stems)))
+        tails = {w[len(s) :] for w, s in plain}
+        rest = list({w for w, s in words_and_stems if not s.isalpha()}.union(tails))
+        others = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True)}
+        self.known.update(others)
+        stems = self.stems
+        self.known.update([(w, stems[s] if len(s) == len(w) else stems[s] + others[w[len(s) :]]) for w, s in plain])
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        groups = [stems[i : i + 256] for i in range(0, len(stems), 256)]
+        for group, encoding in zip(groups, self.for_letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(group):  # each word of letters only ends in exactly one end-of-word token
-                data, start = ids.tobytes(), 0
-                for word, end in zip(group, (4 * ends).tolist(), strict=True):
-                    self.known[word], start = data[start:end], end
-            else:
-                rest += group
-        for word, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            data, start = ids.tobytes(), 0
+            for stem, end in zip(group, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                self.stems[stem], start = data[start:end], end
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        for start in range(0, len(texts), 256):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start : start + 256]]
-            known = self.known
-            new = {w for words in split for w in words if w not in known}
+        for start in range(0, len(texts), 512):
+            part = [t or "" for t in texts[start : start + 512]]
+            # Texts with composed signs, or letters whose lower case depends on their place, keep to the full rules.
+            whole = [t.isascii() or (unicodedata.is_normalized("NFC", t) and not CONTEXTUAL.search(t)) for t in part]
+            split = [t.lower().replace("\n", " ").split(" ") if w else [] for t, w in zip(part, whole, strict=True)]
+            words = set().union(*split)
+            new = words.difference(self.known)
             if new:
-                self._learn(list(new))
-                if self.known is not known:  # forgotten meanwhile
-                    self._learn([w for w in {w for words in split for w in words} if w not in self.known])
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+                before = self.known
+                self._learn(new)
+                if self.known is not before:  # it began anew
+                    self._learn(words.difference(self.known))
+            for text, by_word, parts in zip(part, whole, split, strict=True):
+                if by_word:
+                    yield b"".join(map(self.known.__getitem__, parts))
+                else:
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def encoder(path: str) -> WordEncoder:
@@ -117,6 +137,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, seen, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), np.array([END_ID], "<u4").tobytes()
         words = encoder(tokenizer)
+        gc.disable()  # the memory of words has no cycles, and the collector would walk it again and again
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, data in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist()), strict=True):
@@ -128,6 +149,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
                     seen[length] += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+        gc.enable()
 
     names = [f.split()[0] for f in schema.split(", ")]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()][: len(names)]
