@@ -51,6 +51,8 @@ CONCENTRATION = 1.0
 #: From this number on, customers sit down in groups of a sixteenth of those already seated.
 ONE_BY_ONE = 64
 FOLDS, HELD_OUT = 5, 1
+#: Rows in which the totals of all buckets reach the driver.
+GATHERED = 16
 #: Stands for a missing id in packed numbers.
 NO_ID = -(2**63)
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -60,11 +62,14 @@ _FIELDS = "chunk long, bucket int, docs binary, lengths binary, places binary, w
 
 
 def _pack(values: np.ndarray, kind: str) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values, kind).tobytes(), 1)
+    """Compressed numbers. All first bytes come first, then all second ones, as they resemble each other."""
+    planes = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
+    return zstandard.compress(planes.tobytes(), 3)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -141,17 +146,17 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
 
 
 class Totals:
-    """Customers and tables of every restaurant, and the discounts of the three levels."""
-
-    def __init__(self, rows: dict[tuple[int, int], tuple[int, int]]):
-        self.customers = [np.zeros(n) for n in (1, PARENTS, CONTEXTS)]
-        self.tables = [np.zeros(n) for n in (1, PARENTS, CONTEXTS)]
-        self.discounts = [0.5, 0.5, 0.5]
-        for (level, of), (customers, tables) in rows.items():
-            if level < 3:
-                self.customers[level][of], self.tables[level][of] = customers, tables
-            elif customers:  # dishes with one customer and with two
-                self.discounts[of] = float(np.clip(customers / (customers + 2 * tables), 0.1, 0.95))
+    """Customers and tables of every restaurant, and the discounts of the three levels.
+
+    ``sums`` has the customers of all restaurants, then their tables, then the numbers of dishes with
+    one and with two customers at each level.
+    """
+
+    def __init__(self, sums: np.ndarray):
+        restaurants, dishes = sums[:-6].reshape(2, -1), sums[-6:].reshape(2, 3)
+        cuts = [1, 1 + PARENTS]
+        self.customers, self.tables = (np.split(x.astype(float), cuts) for x in restaurants)
+        self.discounts = [float(np.clip(one / (one + 2 * two), 0.1, 0.95)) if one else 0.5 for one, two in dishes.T]
 
     def opening(self, level: int, of: np.ndarray | int) -> np.ndarray:
         return CONCENTRATION + self.discounts[level] * self.tables[level][of]
@@ -202,27 +207,34 @@ class Bucket:
     def probabilities(self, totals: Totals) -> np.ndarray:
         return totals.predict(2, self.context, self.counts, self.tables, self._upper(totals)[1][self.parent_place])
 
-    def totals(self) -> Iterator[tuple[int, int, int, int]]:
-        """(level, restaurant, customers, tables); level 3 has the numbers of dishes with one and two customers."""
-        levels = [(np.zeros(len(self.words), np.int64), self.root_customers, np.minimum(self.root_customers, 1)), (self.middle_context, self.middle_customers, self.middle_tables), (self.context, self.counts, self.tables)]
-        for level, (of, customers, tables) in enumerate(levels):
-            c, t = np.bincount(of, customers), np.bincount(of, tables)
-            yield from ((level, int(i), int(c[i]), int(t[i])) for i in np.flatnonzero(c))
-            yield 3, level, int((customers == 1).sum()), int((customers == 2).sum())
+    def totals(self) -> np.ndarray:
+        """This bucket's share of the sums that ``Totals`` takes."""
+        levels = [
+            (np.zeros(len(self.words), np.int64), self.root_customers, np.minimum(self.root_customers, 1), 1),
+            (self.middle_context, self.middle_customers, self.middle_tables, PARENTS), (self.context, self.counts, self.tables, CONTEXTS),
+        ]
+        sums = [np.bincount(of, x[i], size) for i in (0, 1) for of, *x, size in levels]
+        return np.concatenate([*sums, [(c == n).sum() for n in (1, 2) for _, c, _, _ in levels]]).astype(np.int64)
 
 
 def _gather(cells: DataFrame, history: list[Totals]) -> Totals:
     """Totals over all buckets after as many sweeps as there are earlier totals."""
 
+    def sums(bucket: int, total: np.ndarray) -> pa.Table:
+        return pa.table([pa.array([bucket % GATHERED], pa.int32()), pa.array([_pack(total, "<i8")])], ["part", "sums"])
+
     def run(table: pa.Table) -> pa.Table:
         bucket = Bucket(table.to_pylist(), table.column("bucket")[0].as_py())
         for number, totals in enumerate(history):
             bucket.sweep(totals, number)
-        columns = zip(*bucket.totals(), strict=True)
-        return pa.table([pa.array(c, pa.int64()) for c in columns], ["level", "of", "customers", "tables"])
+        return sums(bucket.number, bucket.totals())
+
+    def add(table: pa.Table) -> pa.Table:
+        return sums(table.column("part")[0].as_py(), sum(_unpack(x.as_py(), "<i8") for x in table.column("sums")))
 
-    sums = cells.groupBy("bucket").applyInArrow(run, "level long, of long, customers long, tables long").groupBy("level", "of").agg(F.sum("customers"), F.sum("tables"))
-    found = Totals({(r[0], r[1]): (r[2], r[3]) for r in sums.collect()})  # one row per restaurant
+    fields = "part int, sums binary"
+    rows = cells.groupBy("bucket").applyInArrow(run, fields).groupBy("part").applyInArrow(add, fields).collect()
+    found = Totals(sum((_unpack(r["sums"], "<i8") for r in rows), np.zeros(2 * (1 + PARENTS + CONTEXTS) + 6, np.int64)))
     if history:
         found.discounts = history[0].discounts
     return found
