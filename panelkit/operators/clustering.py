@@ -28,7 +28,12 @@ from panelkit.operators.ordinal import dense_ids
 from panelkit.session import shared_dir
 
 SEED = 1
-MAX_ITER = 300
+#: Rounds of the first fit; a fit that needs more is repeated with twice as many.
+FIRST_ROUNDS = 300
+#: Centres that move less than this between rounds stand still; sums of floats never repeat exactly.
+TOLERANCE = 1e-9
+#: Starts to try before a fit that leaves a cluster empty is accepted.
+STARTS = 10
 
 
 def z_name(feature: str) -> str:
@@ -58,14 +63,29 @@ def _vector(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_kmeans(points: DataFrame, k: int, features_col: str = "zvec", seed: int = SEED) -> KMeansModel:
-    """K-means with tolerance 0, so it stops only when the labels no longer change.
+def fit_kmeans(points: DataFrame, k: int, features_col: str = "zvec", seed: int = SEED, rounds: int = FIRST_ROUNDS) -> KMeansModel:
+    """K-means run until its centres stand still, with all k clusters in use.
 
     At that point every centre is the mean of its members and every point is
-    nearest to its own centre.
+    nearest to its own centre. A fit cut short by its round limit is repeated
+    with a higher one, and a fit with an empty cluster from another start.
     """
-    km = KMeans(k=int(k), seed=seed, maxIter=MAX_ITER, tol=0.0, featuresCol=features_col, predictionCol="cluster")
-    return km.fit(points)
+    model = None
+    for start in range(seed, seed + STARTS):
+        limit = rounds
+        while model is None or model.summary.numIter >= limit:
+            limit = limit if model is None else 2 * limit
+            km = KMeans(k=int(k), seed=start, maxIter=limit, tol=TOLERANCE, featuresCol=features_col, predictionCol="cluster")
+            model = km.fit(points)
+        if all_used(model, k):
+            break
+        if start < seed + STARTS - 1:
+            model = None
+    return model
+
+
+def all_used(model: KMeansModel, k: int) -> bool:
+    return sum(n > 0 for n in model.summary.clusterSizes) == k
 
 
 def kmeans_fixed_k(z: DataFrame, k: int = 2, seed: int = SEED) -> DataFrame:
@@ -114,7 +134,7 @@ def choose_k(
 
     k is capped by the number of distinct points. ``score_on='raw'`` scores
     the unscaled features with labels from the scaled fit; ``'scaled'``
-    scores the space the fit used. A fit that leaves a cluster empty gets no
+    scores the space the fit used. If every start leaves a cluster empty, k gets no
     score and cannot win, so the chosen labelling uses all k labels; ties go
     to the smaller k.
 
@@ -128,11 +148,9 @@ def choose_k(
 
     def fit_and_score(k: int):
         model = fit_kmeans(points, k, seed=seed)
-        labelled = model.transform(points)
-        # A fit that left a cluster empty does not use all k labels: no score.
-        if labelled.select("cluster").distinct().count() < k:
+        if not all_used(model, k):
             return k, None, model
-        return k, silhouette_score(labelled, col, "cluster"), model
+        return k, silhouette_score(model.transform(points), col, "cluster"), model
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
         results = sorted(pool.map(fit_and_score, todo), key=lambda r: r[0])

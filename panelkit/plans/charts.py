@@ -9,7 +9,7 @@ from panelkit.operators import chartdata as cd
 from panelkit.operators import indicators as ind
 from panelkit.operators import rollups, slices
 from panelkit.operators.panel import build_panel, keyed
-from panelkit.plans.common import FIRST_PLACE_SQL, GROUP_N, INDICATOR, MONTH, PANEL_SQL, PERIOD, YEAR, first_places
+from panelkit.plans.common import FIRST_PLACE_SQL, GROUP_N, INDICATOR, MONTH, PANEL_SQL, PERIOD, YEAR, PLACE
 from panelkit.sources.readers import reports_in
 
 _MONTHS_SQL = "[" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + "]"
@@ -25,7 +25,7 @@ ORDER BY series, date"""
 def line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's daily cases and deaths as a long chart table."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return cd.line_series(slices.period_series(build_panel(reports), place, *PERIOD))
 
 
@@ -40,7 +40,7 @@ UNION ALL SELECT year_month, label, 'deaths', deaths FROM l ORDER BY year_month,
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's monthly totals with English month labels."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return cd.monthly_bars(rollups.monthly_series(build_panel(reports), place))
 
 

@@ -92,9 +92,15 @@ def _z_sql() -> str:
 STANDARDIZE_SQL = _z_sql()
 
 
+def _stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default features, computed once for the passes that need them."""
+    shared_dir(spark)
+    return ft.latest_features(_panel(spark, tables_dir)).select("location", *FEATURES).checkpoint(eager=True)
+
+
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """z-scores of the default clustering features across locations."""
-    return cl.standardize(ft.latest_features(_panel(spark, tables_dir)), FEATURES)
+    return cl.standardize(_stored_features(spark, tables_dir), FEATURES)
 
 
 def _silhouette_sql() -> str:
@@ -123,8 +129,7 @@ def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fixed_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-cluster K-means of the locations' standardised default features."""
-    feats = ft.latest_features(_panel(spark, tables_dir)).select("location", *FEATURES).checkpoint(eager=True)
-    return cl.kmeans_fixed_k(cl.standardize(feats, FEATURES), 2)
+    return cl.kmeans_fixed_k(cl.standardize(_stored_features(spark, tables_dir), FEATURES), 2)
 
 
 def choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:

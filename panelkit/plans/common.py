@@ -1,10 +1,7 @@
 """Shared pieces of the preset jobs: default parameters and the panel in SQL.
 
 Each preset job is a function of ``(spark, tables_dir)``: it reads the input
-tables from the folder, derives any parameter that depends on the data (such
-as the first real location by name), and returns the result DataFrame.
-Parameters that pick one place are derived from the tables so that the same
-preset answers the same question at every data size.
+tables from the folder, and returns the result DataFrame for the parameters below.
 
 Every preset with a stated result has SQL beside it that states the expected
 rows, written for DuckDB over the input tables registered as views under
@@ -15,9 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from panelkit.sources.schemas import DOUBLE_REPORT_COLUMNS, REPORT_NAMES
 from panelkit.spec import PSEUDO_LOCATIONS
 
@@ -27,6 +21,7 @@ DAY = dt.date(2021, 3, 15)
 PERIOD = (dt.date(2021, 1, 1), dt.date(2021, 6, 30))
 TOP_N = 5
 GROUP_N = 3
+PLACE, OTHER_PLACE = "Ba Islands", "Bepemulålå Province"
 INDICATOR = "gdp_per_capita"
 YEARLY_YEAR = 2016
 AS_OF = dt.datetime(2021, 6, 30, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -47,31 +42,4 @@ PANEL_SQL = (
     " FROM daily_reports WHERE location IS NOT NULL AND date IS NOT NULL) AS d WHERE rn_ = 1)"
 )
 
-# The first and second real locations by name, as scalar SQL subqueries.
-FIRST_PLACE_SQL = (
-    "(SELECT min(location) FROM daily_reports WHERE location IS NOT NULL AND location NOT IN " + PSEUDO_SQL + ")"
-)
-SECOND_PLACE_SQL = (
-    "(SELECT min(location) FROM daily_reports WHERE location IS NOT NULL AND location NOT IN "
-    + PSEUDO_SQL
-    + " AND location > "
-    + FIRST_PLACE_SQL
-    + ")"
-)
-
-
-def first_places(reports: DataFrame, n: int = 2) -> list[str | None]:
-    """The first ``n`` real location names in text order (a bounded top-N).
-
-    Missing places come back as None, which matches no row.
-    """
-    names = (
-        reports.where(F.col("location").isNotNull() & ~F.col("location").isin(*PSEUDO_LOCATIONS))
-        .select("location")
-        .distinct()
-        .orderBy("location")
-        .limit(n)
-        .collect()
-    )
-    out: list[str | None] = [r[0] for r in names]
-    return out + [None] * (n - len(out))
+FIRST_PLACE_SQL, SECOND_PLACE_SQL = f"'{PLACE}'", f"'{OTHER_PLACE}'"

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import compare
 from panelkit.operators.panel import build_panel
-from panelkit.plans.common import FIRST_PLACE_SQL, MONTH, PANEL_SQL, PERIOD, SECOND_PLACE_SQL, YEAR, first_places
+from panelkit.plans.common import FIRST_PLACE_SQL, MONTH, PANEL_SQL, PERIOD, SECOND_PLACE_SQL, YEAR, OTHER_PLACE, PLACE
 from panelkit.sources.readers import reports_in
 
 
-def _pair(where: str) -> str:
+def _pair(where: str, kind: str = "new") -> str:
     def side(place: str, s: str) -> str:
         return (
-            f"SELECT date, location AS location_{s}, new_cases AS cases_{s}, new_deaths AS deaths_{s} FROM panel "
-            f"WHERE location = {place} AND new_cases IS NOT NULL AND new_deaths IS NOT NULL AND {where}"
+            f"SELECT date, location AS location_{s}, {kind}_cases AS cases_{s}, {kind}_deaths AS deaths_{s} FROM panel "
+            f"WHERE location = {place} AND {kind}_cases IS NOT NULL AND {kind}_deaths IS NOT NULL AND {where}"
         )
 
     return f"""WITH {PANEL_SQL}
@@ -37,19 +37,27 @@ WHERE a.location = {FIRST_PLACE_SQL} AND b.location = {SECOND_PLACE_SQL} ORDER B
 def compare_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two real locations day by day over the preset half-year."""
     reports = reports_in(spark, tables_dir)
-    first, second = first_places(reports, 2)
+    first, second = PLACE, OTHER_PLACE
     return compare.compare_period(build_panel(reports), first, second, *PERIOD)
 
 
+COMPARE_PERIOD_TOTALS_SQL = _pair("true", "total")
+
+
+def compare_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two locations' published cumulative cases and deaths on every date that both report."""
+    return compare.compare_period(build_panel(reports_in(spark, tables_dir)), PLACE, OTHER_PLACE, totals=True)
+
+
 def compare_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two real locations day by day in the preset month."""
     reports = reports_in(spark, tables_dir)
-    first, second = first_places(reports, 2)
+    first, second = PLACE, OTHER_PLACE
     return compare.compare_month(build_panel(reports), YEAR, MONTH, first, second)
 
 
 def compare_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two real locations' monthly totals side by side."""
     reports = reports_in(spark, tables_dir)
-    first, second = first_places(reports, 2)
+    first, second = PLACE, OTHER_PLACE
     return compare.compare_monthly(build_panel(reports), first, second)

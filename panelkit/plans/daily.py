@@ -22,7 +22,7 @@ from panelkit.plans.common import (
     PSEUDO_SQL,
     TOP_N,
     YEAR,
-    first_places,
+    PLACE,
 )
 from panelkit.sources.readers import reports_in
 from panelkit.spec import measure_pair
@@ -68,7 +68,7 @@ WHERE date = DATE '{DAY}' AND location = {FIRST_PLACE_SQL} AND new_cases IS NOT
 def on_date_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's new cases and deaths on the preset date."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return slices.on_date_entity(build_panel(reports), DAY, place)
 
 
@@ -81,7 +81,7 @@ AND new_cases IS NOT NULL AND new_deaths IS NOT NULL"""
 def period_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's daily series over the preset half-year."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return slices.period_series(build_panel(reports), place, *PERIOD)
 
 
@@ -104,7 +104,7 @@ AND new_cases IS NOT NULL AND new_deaths IS NOT NULL"""
 def month_daily_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's daily rows in the preset month."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return slices.month_daily_entity(build_panel(reports), YEAR, MONTH, place)
 
 
@@ -173,7 +173,7 @@ GROUP BY 1, 2 ORDER BY 2"""
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's monthly totals."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return rollups.monthly_series(build_panel(reports), place)
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelkit.functions.measures import real_places
 from panelkit.operators import derived
 from panelkit.operators.panel import build_panel
+from panelkit.operators.slices import select_measures
 from panelkit.plans.common import PANEL_SQL, PSEUDO_SQL
 from panelkit.sources.readers import reports_in
 
@@ -74,3 +77,24 @@ FROM panel WHERE location NOT IN {PSEUDO_SQL} GROUP BY date"""
 def world_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A world series per date summed over the real places."""
     return derived.world_rows(_panel(spark, tables_dir))
+
+
+EPIDEMIC_PEAKS_SQL = f"""WITH {PANEL_SQL},
+p AS (SELECT location, date, new_cases_smoothed_per_million AS c, new_deaths_smoothed_per_million AS d FROM panel
+      WHERE location NOT IN ('World', 'International')),
+m AS (SELECT * FROM p WHERE c IS NOT NULL AND d IS NOT NULL)
+SELECT location, max(c) AS peak_cases, arg_max(date, (c, -date_diff('day', DATE '2000-01-01', date))) AS peak_cases_date,
+       max(d) AS peak_deaths, arg_max(date, (d, -date_diff('day', DATE '2000-01-01', date))) AS peak_deaths_date
+FROM m GROUP BY location"""
+
+
+def epidemic_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each real location's highest smoothed daily cases and deaths per million, with the first date of each."""
+    panel = real_places(build_panel(reports_in(spark, tables_dir)))
+    rows = select_measures(panel, smoothed=True, relative=True)
+    earliest = -F.unix_date("date")
+
+    def peak(measure: str) -> list:
+        return [F.max(measure).alias(f"peak_{measure}"), F.max_by("date", F.struct(measure, earliest)).alias(f"peak_{measure}_date")]
+
+    return rows.groupBy("location").agg(*peak("cases"), *peak("deaths"))

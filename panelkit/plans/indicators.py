@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import indicators as ind
 from panelkit.operators.panel import build_panel
-from panelkit.plans.common import FIRST_PLACE_SQL, GROUP_N, INDICATOR, PANEL_SQL, PSEUDO_SQL, TOP_N, first_places
+from panelkit.plans.common import FIRST_PLACE_SQL, GROUP_N, INDICATOR, PANEL_SQL, PSEUDO_SQL, TOP_N, PLACE
 from panelkit.sources.readers import reports_in
 from panelkit.spec import DEMOGRAPHIC, ECONOMIC, INDICATOR_CHOICES
 
@@ -25,7 +25,7 @@ SELECT DISTINCT location, {I} AS value FROM panel WHERE location = {FIRST_PLACE_
 def indicator_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's distinct GDP per capita values, null included."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return ind.indicator_entity(build_panel(reports), I, place)
 
 
@@ -124,14 +124,14 @@ POPULATION_BY_GROUP_SQL = _group_means_sql(DEMOGRAPHIC)
 def economic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's distinct economic indicator combinations."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return ind.economic_profile(build_panel(reports), place)
 
 
 def population_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first real location's distinct demographic indicator combinations."""
     reports = reports_in(spark, tables_dir)
-    (place,) = first_places(reports, 1)
+    place = PLACE
     return ind.population_profile(build_panel(reports), place)
 
 

@@ -6,8 +6,12 @@ so every executor and a restarted driver can reach them.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions.calendar import as_date
 from panelkit.operators.panel import build_panel, quarantined
@@ -15,8 +19,11 @@ from panelkit.plans.common import MONTH, PANEL_SQL, PSEUDO_SQL, TOP_N, YEAR
 from panelkit.plans.daily import month_ranking
 from panelkit.session import shared_dir
 from panelkit.sources.readers import reports_in
-from panelkit.sources.schemas import REPORT_NAMES
-from panelkit.sources.sinks import new_version, publish_snapshot, read_result_csv, read_snapshot, write_result_csv
+from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
+from panelkit.sources.sinks import current_snapshot_path, new_version, publish_snapshot, read_result_csv, write_result_csv
+
+RELATIVE_N = 10
+PANEL_SCHEMA = T.StructType([*REPORTS_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
 
 def panel_root(spark: SparkSession) -> str:
@@ -44,14 +51,14 @@ def store_panel(reports: DataFrame, panel_dir: str, quarantine_dir: str) -> str:
     return publish_snapshot(panel, panel_dir, partition_by=("year", "month"), version=version)
 
 
-def read_panel(spark: SparkSession, panel_dir: str, start=None, end=None) -> DataFrame:
-    """The current stored panel, with the feed's columns only.
+def read_panel(spark: SparkSession, panel_dir: str, start=None, end=None, version: str | None = None) -> DataFrame:
+    """The stored panel at ``version`` (a published path; default: the current one), with the feed's columns only.
 
     Optional inclusive ``start``/``end`` dates also bound the ``year`` and
     ``month`` partition columns, so whole month folders outside the range
     are never listed or read.
     """
-    stored = read_snapshot(spark, panel_dir)
+    stored = spark.read.schema(PANEL_SCHEMA).parquet(version or current_snapshot_path(spark, panel_dir))
     key = F.col("year") * 100 + F.col("month")
     if start is not None:
         first = as_date(start)
@@ -70,8 +77,18 @@ def ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by year and month; a rerun publishes a new version that
     replaces the earlier one for every reader.
     """
-    store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark))
-    return read_panel(spark, panel_root(spark))
+    version = store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark))
+    return read_panel(spark, panel_root(spark), version=version)
+
+
+STORED_PANEL_MONTH_SQL = f"WITH {PANEL_SQL} SELECT * FROM panel WHERE year(date) = {YEAR} AND month(date) = {MONTH}"
+
+
+def stored_panel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preset month of the stored panel; only that month's folder is read back."""
+    version = store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark))
+    last = calendar.monthrange(YEAR, MONTH)[1]
+    return read_panel(spark, panel_root(spark), dt.date(YEAR, MONTH, 1), dt.date(YEAR, MONTH, last), version)
 
 
 def refresh_panel_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +124,21 @@ def month_most_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     replacing the previous run's file, and returned as read back from it.
     """
     out = f"{shared_dir(spark)}/panelkit/results/month_most_cases"
-    month_most_cases_report(reports_in(spark, tables_dir), YEAR, MONTH, TOP_N, out)
-    return read_result_csv(spark, out, "location string, value double")
+    path = month_most_cases_report(reports_in(spark, tables_dir), YEAR, MONTH, TOP_N, out)
+    return read_result_csv(spark, out, "location string, value double", path)
+
+
+MONTH_MOST_CASES_RELATIVE_SQL = f"""WITH {PANEL_SQL}
+SELECT location, sum(new_cases_per_million) AS value FROM panel
+WHERE year(date) = {YEAR} AND month(date) = {MONTH} AND location NOT IN {PSEUDO_SQL}
+AND new_cases_per_million IS NOT NULL AND new_deaths_per_million IS NOT NULL
+GROUP BY location ORDER BY value DESC, location LIMIT {RELATIVE_N}"""
+
+
+def month_most_cases_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten locations with most new cases per million inhabitants in the preset month, also saved as a result file."""
+    out = f"{shared_dir(spark)}/panelkit/results/month_most_cases_relative"
+    path = month_most_cases_report(reports_in(spark, tables_dir), YEAR, MONTH, RELATIVE_N, out, relative=True)
+    return read_result_csv(spark, out, "location string, value double", path)
 
 

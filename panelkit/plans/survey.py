@@ -9,7 +9,7 @@ from panelkit.operators import survey as sv
 from panelkit.session import shared_dir
 from panelkit.sources.readers import reports_in, survey_in
 from panelkit.sources.schemas import SURVEY_ANSWERS, SURVEY_TOPICS
-from panelkit.sources.sinks import publish_snapshot, read_snapshot
+from panelkit.sources.sinks import publish_snapshot
 
 
 def _survey_long_sql() -> str:
@@ -49,8 +49,8 @@ def busiest_name(wide: DataFrame) -> str | None:
 def ingest_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpivot the wide survey by column name and publish the long table."""
     root = f"{shared_dir(spark)}/panelkit/tables/survey"
-    publish_snapshot(sv.survey_long(survey_in(spark, tables_dir)), root)
-    return read_snapshot(spark, root)
+    table = sv.survey_long(survey_in(spark, tables_dir))
+    return spark.read.schema(table.schema).parquet(publish_snapshot(table, root))
 
 
 def _shares_sql(topic: str, answers) -> str:

@@ -10,7 +10,7 @@ from panelkit.plans.common import TOP_N, YEARLY_YEAR
 from panelkit.session import shared_dir
 from panelkit.sources.readers import countries_in, yearly_in
 from panelkit.sources.schemas import YEAR_COLUMNS, YEARS
-from panelkit.sources.sinks import publish_snapshot, read_snapshot
+from panelkit.sources.sinks import publish_snapshot
 
 Y = YEARLY_YEAR
 
@@ -51,8 +51,8 @@ INGEST_YEARLY_SERIES_SQL = f"WITH {YEARLY_LONG_SQL} SELECT location, year, value
 def ingest_yearly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpivot the wide yearly table and publish it as the long yearly table."""
     root = f"{shared_dir(spark)}/panelkit/tables/yearly"
-    publish_snapshot(yr.yearly_long(yearly_in(spark, tables_dir)), root)
-    return read_snapshot(spark, root)
+    table = yr.yearly_long(yearly_in(spark, tables_dir))
+    return spark.read.schema(table.schema).parquet(publish_snapshot(table, root))
 
 
 def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +152,8 @@ INGEST_GEOGRAPHY_SQL = "SELECT * FROM countries"
 def ingest_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the geography with every column as text and publish the dimension table."""
     root = f"{shared_dir(spark)}/panelkit/tables/geography"
-    publish_snapshot(countries_in(spark, tables_dir), root)
-    return read_snapshot(spark, root)
+    table = countries_in(spark, tables_dir)
+    return spark.read.schema(table.schema).parquet(publish_snapshot(table, root))
 
 
 UNMATCHED_YEARLY_NAMES_SQL = """SELECT DISTINCT country FROM doctors_yearly

@@ -24,6 +24,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Keeps text as it is: edge spaces, quotes, line breaks, and empty text apart from null.
+CSV_FORM = {
+    "header": True, "escape": '"', "quote": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_result_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
     """Write ``df`` as a new headered CSV folder under ``root``; returns its path.
 
@@ -35,13 +42,13 @@ def write_result_csv(df: DataFrame, root: str, single_file: bool = False) -> str
     """
     path = f"{root.rstrip('/')}/{new_version()}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**CSV_FORM).csv(path)
     return path
 
 
-def read_result_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest committed result written under ``root``."""
-    return spark.read.schema(schema).option("header", True).csv(current_snapshot_path(spark, root))
+def read_result_csv(spark: SparkSession, root: str, schema: str, path: str | None = None) -> DataFrame:
+    """The result at ``path``, by default the newest committed one under ``root``."""
+    return spark.read.schema(schema).options(**CSV_FORM, multiLine=True).csv(path or current_snapshot_path(spark, root))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -90,7 +90,9 @@ def write_batch(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     target = committed_batch(spark, changes, batch_id)
     if target is None:
         target = publish_snapshot(batch_winners(keyed(batch)), changes, ("year_month",), version=batch_version(batch_id))
-    return spark.read.option("basePath", target).parquet(target)
+    # A batch of keyless rows only leaves a folder without files, so the schema is declared.
+    stored = T.StructType([f for f in CHANGE_SCHEMA if f.name != "version"])
+    return spark.read.schema(stored).option("basePath", target).parquet(target)
 
 
 def start_upsert(

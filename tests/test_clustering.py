@@ -179,3 +179,17 @@ def test_dense_ids_property(spark):
         assert got == [(n, i + 1) for i, n in enumerate(want)]
 
     check()
+
+
+def test_fit_cut_short_is_repeated_until_every_point_is_nearest_its_own_mean(spark):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    from panelkit.operators.clustering import _vector, fit_kmeans
+
+    points = np.random.default_rng(3).normal(size=(400, 2))
+    df = _vector(spark.createDataFrame([(float(x), float(y)) for x, y in points], "a double, b double"), ["a", "b"], "zvec")
+    labelled = fit_kmeans(df, 6, rounds=1).transform(df).select(vector_to_array("zvec").alias("p"), "cluster").collect()
+    x, label = np.array([r["p"] for r in labelled]), np.array([r["cluster"] for r in labelled])
+    means = np.array([x[label == k].mean(axis=0) for k in range(6)])
+    assert (((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == label).all()

@@ -11,6 +11,10 @@ from panelkit.plans import audit, charts, clustering, comparisons, daily, derive
 from tests.conftest import as_rows, duck, ordered_rows
 
 CASES = [
+    (jobs.month_most_cases_relative, jobs.MONTH_MOST_CASES_RELATIVE_SQL, True),
+    (jobs.stored_panel_month, jobs.STORED_PANEL_MONTH_SQL, False),
+    (comparisons.compare_period_totals, comparisons.COMPARE_PERIOD_TOTALS_SQL, True),
+    (derived.epidemic_peaks, derived.EPIDEMIC_PEAKS_SQL, False),
     (jobs.month_most_cases, jobs.MONTH_MOST_CASES_SQL, True),
     (jobs.ingest_daily_reports, jobs.INGEST_DAILY_REPORTS_SQL, False),
     (daily.select_measures, daily.SELECT_MEASURES_SQL, False),

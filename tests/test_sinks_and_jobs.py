@@ -57,3 +57,25 @@ def test_stored_panel_reads_prune_month_folders(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(year" in plan
     full = jobs.read_panel(spark, panel_dir)
     assert march.count() == full.where("date BETWEEN DATE'2021-03-01' AND DATE'2021-03-31'").count() > 0
+
+
+def test_result_file_keeps_text_as_it_is(spark, tmp_path):
+    # Made-up names that a careless writer would change.
+    names = [" edge ", "", None, 'say "x"', "two\nlines", "a,b", "back\\slash"]
+    path = write_result_csv(spark.createDataFrame([(n, float(i)) for i, n in enumerate(names)], "location string, value double"), str(tmp_path))
+    back = read_result_csv(spark, str(tmp_path), "location string, value double", path).orderBy("value")
+    assert [r["location"] for r in back.collect()] == names
+
+
+def test_ingest_of_a_feed_without_keyed_rows_gives_an_empty_panel(spark, data_root, tmp_path):
+    keyless = reports_in(spark, f"{data_root}/sf0.001").limit(5).withColumn("location", F.lit(None).cast("string"))
+    version = jobs.store_panel(keyless, str(tmp_path / "panel"), str(tmp_path / "q"))
+    assert jobs.read_panel(spark, str(tmp_path / "panel"), version=version).count() == 0
+
+
+def test_each_run_reads_its_own_version(spark, data_root, tmp_path):
+    reports = reports_in(spark, f"{data_root}/sf0.001")
+    first = jobs.store_panel(reports.where("location = 'World'"), str(tmp_path / "panel"), str(tmp_path / "q"))
+    jobs.store_panel(reports, str(tmp_path / "panel"), str(tmp_path / "q"))
+    places = jobs.read_panel(spark, str(tmp_path / "panel"), version=first).select("location").distinct().collect()
+    assert [r[0] for r in places] == ["World"]
