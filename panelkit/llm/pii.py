@@ -22,9 +22,11 @@ import hashlib
 import hmac
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +53,9 @@ PATTERNS = {
     "name": rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<full_name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: A text without any of these holds no entity.
-HINT = r"@|\d{4}|\d\.\d{1,3}\.\d|(?i:token|secret|passw|key)|" + "|".join(TITLES)
+#: A text without any of these holds no entity: signs, words in any case, forms of address, or digits in this form.
+SIGNS, SECRET_WORDS = ("@", "+"), ("token", "secret", "passw", "key")
+DIGITS = r"\p{Nd}(?:\p{Nd}{3}|\.\p{Nd}{1,3}\.\p{Nd})"
 Found = tuple[int, int, str, str]
 
 
@@ -166,9 +169,16 @@ def assign(found: DataFrame, key: bytes) -> DataFrame:
             return settled.select("kind", "entity", "surrogate")
 
 
+def may_hold_entity(text: Column) -> Column:
+    """False only for texts in which ``detect`` finds nothing; plain substring searches come first, as they cost least."""
+    # The one-element array lets Spark lower the text once for all the words.
+    secret = F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, [lowered.contains(w) for w in SECRET_WORDS]))
+    return F.coalesce(reduce(or_, [text.contains(s) for s in (*SIGNS, *TITLES)]) | text.rlike(DIGITS) | secret, F.lit(False))
+
+
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """The documents with every detected entity replaced, in their own columns."""
-    has_hint = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
+    has_hint = may_hold_entity(F.col("text"))
     found = stored(entities(docs.where(has_hint)), "mentions")
     mapping = found.distinct().join(assign(found, key), ["kind", "entity"])
     # A text's entities are as many as its length allows, so one row holds them.
