@@ -1,4 +1,4 @@
-"""Readers for the four inputs, each with a declared schema.
+"""Readers for the inputs, each with a declared schema.
 
 Parquet binds a declared schema by column name, so the reader never infers
 types and never depends on column order. Every reader takes the path of the
@@ -56,3 +56,8 @@ def survey_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def countries_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_countries(spark, table_path(tables_dir, "countries"))
+
+
+def aliases_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other spellings of place names: ``alias`` and the ``name`` it stands for."""
+    return spark.read.schema("alias string, name string").parquet(table_path(tables_dir, "place_aliases"))

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("daily_reports", "doctors_yearly", "vaccine_survey", "countries")
+TABLES = ("daily_reports", "doctors_yearly", "vaccine_survey", "countries", "place_aliases")
 
 
 @pytest.fixture(scope="session")

@@ -7,10 +7,15 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit.plans import audit, charts, clustering, comparisons, daily, derived, indicators, jobs, survey, yearly
+from panelkit.plans import audit, charts, clustering, comparisons, daily, derived, indicators, jobs, places, reports, survey, yearly
 from tests.conftest import as_rows, duck, ordered_rows
 
 CASES = [
+    (reports.monthly_report, reports.MONTHLY_REPORT_SQL, False),
+    (reports.restated_months, reports.RESTATED_MONTHS_SQL, False),
+    (reports.indicator_correlations, reports.INDICATOR_CORRELATIONS_SQL, False),
+    (places.resolve_place_names, places.RESOLVE_PLACE_NAMES_SQL, False),
+    (places.place_profiles, places.PLACE_PROFILES_SQL, False),
     (jobs.month_most_cases_relative, jobs.MONTH_MOST_CASES_RELATIVE_SQL, True),
     (jobs.stored_panel_month, jobs.STORED_PANEL_MONTH_SQL, False),
     (comparisons.compare_period_totals, comparisons.COMPARE_PERIOD_TOTALS_SQL, True),
