@@ -43,7 +43,7 @@ ROUNDS = 120
 STEPS = (0.05, 0.5)
 #: How fast a covered length loses its price.
 RATE = 4.0
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers from one part of its texts to the next; a part's own words are always kept.
 KNOWN_WORDS = 500_000
 #: Punctuation that may end a word; the apostrophe can begin a token of its own.
 TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -74,8 +74,6 @@ class WordEncoder:
         self.stems: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known, self.stems = {}, {}
         words_and_stems = [(w, w.rstrip(TAIL)) for w in words]
         plain = [x for x in words_and_stems if x[1].isalpha()]
         self._learn_stems(list({s for _, s in plain}.difference(self.stems)))
@@ -103,11 +101,10 @@ class WordEncoder:
             split = [t.lower().replace("\n", " ").split(" ") if w else [] for t, w in zip(part, whole, strict=True)]
             words = set().union(*split)
             new = words.difference(self.known)
+            if new and len(self.known) + len(new) > KNOWN_WORDS:
+                self.known, self.stems, new = {}, {}, words
             if new:
-                before = self.known
                 self._learn(new)
-                if self.known is not before:  # it began anew
-                    self._learn(words.difference(self.known))
             for text, by_word, parts in zip(part, whole, split, strict=True):
                 if by_word:
                     yield b"".join(map(self.known.__getitem__, parts))
