@@ -42,8 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document piece in the training sequences."""
-    return pack(docs, tokenizer_path())
+    """Token ids of every document piece, with their place in the training sequences."""
+    return pack(docs, tokenizer_path(), with_ids=True)
 
 
 STAGES = [
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of all documents that pass every stage."""
+    """The packed pieces, token ids included, of all documents that pass every stage."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"stage-{name}")

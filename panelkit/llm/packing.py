@@ -284,6 +284,6 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document piece of the corpus, in sequences of 4096 tokens."""
-    packed = pack(spark.read.parquet(table_path(tables_dir, "documents")), tokenizer_path())
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """Place of every document piece of the corpus, in sequences of 4096 tokens, with a checksum of the ids packed there."""
+    packed = pack(spark.read.parquet(table_path(tables_dir, "documents")), tokenizer_path(), with_ids=True)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
