@@ -3,7 +3,8 @@
 Detected are e-mail addresses, telephone, card and account numbers, IPv4 addresses,
 secrets in assignments, and names after a form of address. Every entity has a canonical form
 (digits only, lower case), so its mentions share one surrogate in the whole corpus, however each is
-written. The surrogate is drawn by a keyed hash, keeps the kind's structure (a card number's
+written. Given and family names are entities of their own: once a form of address has told a name, each
+of its parts is replaced wherever it stands in the document, so "Mr. John Smith", "Mr. Smith" and "Smith" stay one person. The surrogate is drawn by a keyed hash, keeps the kind's structure (a card number's
 check digit, a name's gender and script) and is laid into the format of each mention.
 
 Distinct entities must stay distinct: all draws are compared with each other and with
@@ -42,36 +43,74 @@ FIRST_NAMES = {
     ("cyrillic", "f"): ("Алина", "Вера", "Дарья", "Елена", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Софья"),
 }
 SYLLABLES = {"latin": ("ba", "do", "fe", "gi", "ku", "la", "mo", "ne", "pi", "ra", "su", "to", "va", "we", "zo", "lin"), "cyrillic": ("ба", "до", "фе", "ги", "ку", "ла", "мо", "не", "пи", "ра", "су", "то", "ва", "ви", "зо", "лин")}
-#: Up to this many signs that are neither letters nor digits may stand between the groups of a number.
-GAP = r"[^\w\n]{0,6}"
+#: Offices that follow a form of address like a name; elsewhere in the document they are plain words.
+OFFICES = {"president", "speaker", "chairman", "secretary", "minister", "justice", "mayor", "doktor", "professor", "präsident", "президент", "министр"}
+#: Up to this many signs that are neither letters nor digits may stand between the groups of a number, but none that ends a clause.
+GAP = r"(?:(?!\.\s)[^\w\n,;!?]){0,6}"
+#: Ten digits, written without the country code or with a bare 1.
+NORTH_AMERICAN = r"(?:1[ .-])?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
+PHONES = (
+    rf"\+1{GAP}\d{{3}}{GAP}\d{{3}}{GAP}\d{{4}}",
+    rf"\+\d{{1,3}}{GAP}\d{{2,4}}{GAP}\d{{3,4}}(?:{GAP}\d{{2,4}}){{1,2}}",
+    NORTH_AMERICAN,
+    r"8[ -]?\(?\d{3}\)?[ -]?\d{3}-\d\d-\d\d",
+    # An area code that begins with 0; nine digits at least, and no date.
+    r"(?!\d\d[ /-]\d\d[ /-]\d{4}(?!\d))(?=\(?0(?:[ ()/-]{0,3}\d){8})\(?0\d{1,4}\)?(?: ?[/-] ?| )\d{2,8}(?:[ -]\d{2,4}){0,3}",
+)
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b)\W{1,12}(?P<secret_value>[A-Za-z0-9_/+-]{12,})",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-    "phone": rf"(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}{GAP}\d{{3,4}}(?:{GAP}\d{{2,4}}){{1,2}}(?!\w)",
+    "phone": rf"(?<![\w.,/-])(?=[+(\d])(?:{'|'.join(PHONES)})(?!\w)|(?<!\w)(?=\+)(?:{'|'.join(PHONES[:2])})(?!\w)",
     "name": rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<full_name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these holds no entity: signs, words in any case, forms of address, or digits in this form.
 SIGNS, SECRET_WORDS = ("@", "+"), ("token", "secret", "passw", "key")
-DIGITS = r"\p{Nd}(?:\p{Nd}{3}|\.\p{Nd}{1,3}\.\p{Nd})"
+DIGITS = r"\p{Nd}(?:\p{Nd}{3}|\.\p{Nd}{1,3}\.\p{Nd}|[ ()/-]{1,3}\p{Nd}{2,3}[ -]\p{Nd}{2})"
+WORD = re.compile(r"[^\W\d_]+")
 Found = tuple[int, int, str, str]
 
 
 def detect(text: str | None) -> Iterator[Found]:
     """(start, end, kind, canonical form) of each entity in order."""
+    found: list[Found] = []
+    titled: list[tuple[str, list[re.Match]]] = []
     for m in ENTITY.finditer(text or ""):
         kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m.group(k) is not None)
-        start, end = m.span({"secret": "secret_value", "name": "full_name"}.get(kind, kind))
+        if kind == "name":
+            titled.append((TITLES[m.group("title")], list(WORD.finditer(text, *m.span("full_name")))))
+            continue
+        start, end = m.span("secret_value" if kind == "secret" else kind)
         value = text[start:end]
         if kind in ("card", "phone"):
-            value = re.sub(r"\D", "", value)
-        elif kind == "name":
-            value = f"{TITLES[m.group('title')]}:{value}"
+            digits = re.sub(r"\D", "", value)
+            value = "1" + digits if kind == "phone" and len(digits) == 10 and re.fullmatch(NORTH_AMERICAN, value) else digits
         elif kind == "email":
             value = value.lower()
-        yield start, end, kind, value
+        found.append((start, end, kind, value))
+    return iter(sorted(found + _names(text, titled, found)) if titled else found)
+
+
+def _names(text: str, titled: list[tuple[str, list[re.Match]]], others: list[Found]) -> list[Found]:
+    """All mentions of the names that follow a form of address, outside the other entities."""
+    parts: dict[str, tuple[str, str]] = {}
+    for gender, words in titled:
+        for word in words[:-1]:
+            parts[word.group().lower()] = "given", f"{gender}:{word.group().lower()}"
+    for _, words in titled:
+        if len(words) > 1 or words[0].group().lower() not in parts:
+            parts[words[-1].group().lower()] = "family", words[-1].group().lower()
+    after_title = {w.start() for _, words in titled for w in words}
+    mentions, at = [], 0
+    for start, end, *_ in [*others, (len(text), len(text))]:
+        for word in WORD.finditer(text, at, start):
+            name = word.group().lower()
+            if name in parts and word.group()[0].isupper() and (name not in OFFICES or word.start() in after_title):
+                mentions.append((*word.span(), *parts[name]))
+        at = end
+    return mentions
 
 
 def _digits(seed: int, count: int) -> str:
@@ -100,11 +139,13 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         name = "".join(SYLLABLES["latin"][(seed >> 4 * i) % 16] for i in range(6))
         return f"{name}.{_digits(seed >> 64, 4)}@example.{('com', 'org', 'net')[(seed >> 32) % 3]}"
-    gender, name = entity.split(":", 1)
-    script = "cyrillic" if re.search("[а-яА-Я]", name) else "latin"
-    family = "".join(SYLLABLES[script][(seed >> 4 * i) % 16] for i in range(4 + attempt)).capitalize()
-    first = FIRST_NAMES[script, gender]
-    return f"{gender}:{first[(seed >> 128) % len(first)]} {family}" if " " in name else f"{gender}:{family}"
+    script = "cyrillic" if re.search("[а-яё]", entity) else "latin"
+    if kind == "family":
+        return "".join(SYLLABLES[script][(seed >> 4 * i) % 16] for i in range(4 + attempt))
+    first = FIRST_NAMES[script, entity[0]]
+    # The list is short, so names drawn again get an ending of their own.
+    ending = "".join(SYLLABLES[script][(seed >> 4 * i) % 16] for i in range(attempt and 1 + attempt))
+    return f"{entity[:2]}{first[(seed >> 128) % len(first)].lower()}{ending}"
 
 
 def _like(sign: str, draw: int) -> str:
@@ -116,11 +157,11 @@ def _like(sign: str, draw: int) -> str:
 def in_format(kind: str, mention: str, replacement: str) -> str:
     """Lay a canonical surrogate into the format of a mention."""
     if kind in ("card", "phone"):
-        digits = iter(replacement)
+        digits = iter(replacement[-sum(c.isdigit() for c in mention) :])  # a mention may leave out the country code
         return "".join(next(digits) if c.isdigit() else c for c in mention)
-    if kind == "name":
-        replacement = replacement.split(":", 1)[1]
-    return replacement.upper() if kind in ("email", "name") and mention.isupper() else replacement
+    if kind in ("given", "family"):
+        replacement = replacement.split(":")[-1].capitalize()
+    return replacement.upper() if kind in ("email", "given", "family") and mention.isupper() else replacement
 
 
 def replace(text: str | None, find: Callable[[str, str], str]) -> str | None:
