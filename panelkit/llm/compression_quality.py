@@ -11,7 +11,8 @@ is therefore compressed in blocks, all of them, each starting anew from the dict
 
 The model is fitted on at most ``SAMPLE`` labelled documents of each class, chosen by a
 hash of their id, and is a few hundred kilobytes; every document is scored in
-one pass without a shuffle.
+one pass without a shuffle. The curve weights each class by its number among all labelled
+documents, so a probability means the same however many of them the sample takes.
 
 Rules for odd input: null and empty texts get the score of an undecided text. Repeated rows get
 equal scores. Labels that are null or without a document are left out. Without any labelled
@@ -84,8 +85,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(measures @ self.weights[:2] + self.weights[2], -30, 30)))
 
 
-def fit(good: list[bytes], bad: list[bytes]) -> Model:
-    """Build the dictionaries from every other text and calibrate on the rest."""
+def fit(good: list[bytes], bad: list[bytes], totals: tuple[int, int] | None = None) -> Model:
+    """Build the dictionaries from every other text and calibrate on the rest.
+
+    ``totals`` are the numbers of good and bad texts that the samples stand for, by default their own.
+    """
     if not good or not bad:
         share = 0.5 if not good and not bad else 0.99 if good else 0.01
         return Model(b"", b"", np.array([0.0, 0.0, np.log(share / (1 - share))]))
@@ -93,18 +97,21 @@ def fit(good: list[bytes], bad: list[bytes]) -> Model:
     sizes = Sizes(*contents)
     rest = good[1::2] or good, bad[1::2] or bad
     x = np.array([sizes.compare(t) for texts in rest for t in texts])
-    y = np.repeat([1.0, 0.0], [len(texts) for texts in rest])
+    sizes_of_rest = [len(texts) for texts in rest]
+    y = np.repeat([1.0, 0.0], sizes_of_rest)
+    share = np.array(totals or (len(good), len(bad)), float)
+    weight = np.repeat(share / share.sum() * len(x) / sizes_of_rest, sizes_of_rest)
     scale = np.append(np.maximum(x.std(axis=0), 1e-9), 1.0)
     rows, weights = np.column_stack([x, np.ones(len(x))]) / scale, np.zeros(3)
     for _ in range(50):  # Newton's method; the small penalty keeps separable classes finite
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (y - p) - 0.01 * weights
-        weights += np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(3), slope)
+        slope = rows.T @ (weight * (y - p)) - 0.01 * weights
+        weights += np.linalg.solve((rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(3), slope)
     return Model(*contents, weights / scale)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[list[bytes], list[bytes]]:
-    """At most ``size`` good and ``size`` bad texts outside the held-out fold."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> tuple[list[bytes], list[bytes], tuple[int, int]]:
+    """At most ``size`` good and ``size`` bad texts outside the held-out fold, and how many there are of each."""
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(FOLDS))
     chosen = labels.where(fold != HELD_OUT).select("doc_id", "quality")
     texts = []
@@ -112,7 +119,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> t
         ids = chosen.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
         rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(ids), "doc_id").where("text is not null").orderBy("doc_id").collect()
         texts.append([bytes(r["text"]) for r in rows])
-    return texts[0], texts[1]
+    counts = docs.where("text is not null").select("doc_id").join(chosen, "doc_id").groupBy("quality").count()
+    total = {r["quality"]: r["count"] for r in counts.collect()}
+    return texts[0], texts[1], (total.get(1, 0), total.get(0, 0))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
