@@ -19,6 +19,7 @@ tables in the shared folder; no task and no driver ever holds a whole group.
 Rules for odd input: a null or empty text has fingerprint zero and is linked
 like any other. Texts with fewer words than a shingle count as one shingle.
 Repeated rows come out as often as they went in. A row without an id takes part in no group.
+Texts that share an id are told apart, and each belongs to the group of its own fingerprint.
 An empty table gives an empty result.
 """
 
@@ -59,14 +60,15 @@ def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit number."""
+    """``(doc_id, fingerprint, text_hash)`` of every row, the fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.fromiter((fingerprint(t.as_py(), size) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64)), batch.column(2)], ["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
+    columns = F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.xxhash64("text")
+    return docs.select(*columns).mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 def _blocks(width: int, parts: int) -> list[tuple[int, int]]:
@@ -205,32 +207,40 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``: the smallest id reachable over links, itself included."""
+    """``(doc_id, fingerprint, component_id, text_hash, is_first)`` of every row.
+
+    ``component_id`` is the smallest id reachable over links, its own included, and ``is_first`` marks the text that has it.
+    """
     marks = stored(fingerprints(docs, size), "fingerprints")
-    nodes = stored(marks.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    roots = smallest_reachable(near_links(nodes, distance))
-    named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    return marks.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    nodes = stored(marks.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    roots = smallest_reachable(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = stored(rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "rooted-fingerprints")
+    named = rooted.select("fingerprint", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+    has_id = F.col("doc_id").isNotNull()
+    is_first = has_id & (F.col("first") == F.struct("doc_id", "text_hash"))
+    component = F.when(has_id, F.col("first.doc_id")).alias("component_id")
+    return marks.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component, "text_hash", is_first.alias("is_first"))
 
 
 def one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """The document that has the smallest id of each group, with its own columns.
 
-    Of several rows with that id one stays.
+    Of several equal rows with that id one stays.
     """
-    groups = stored(near_duplicate_groups(docs, size, distance).select("doc_id", "component_id"), "near-duplicates")
+    groups = near_duplicate_groups(docs, size, distance).where("doc_id IS NOT NULL")
+    groups = stored(groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), "is_first"), "near-duplicates")
 
-    def only(ids: DataFrame, how: str, rows: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("doc_id").alias("_id"))
-        return rows.join(ids, rows["doc_id"] == ids["_id"], how)
+    def only(texts: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        return rows.join(texts, (rows["doc_id"] == texts["_id"]) & (F.xxhash64(rows["text"]) == texts["_text"]), how)
 
-    kept = only(groups.where("doc_id <> component_id").distinct(), "left_anti", docs)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    kept = only(groups.where("NOT is_first").select("_id", "_text").distinct(), "left_anti", docs)
+    repeated = groups.where("is_first").groupBy("_id", "_text").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    repeated = stored(repeated.select("doc_id"), "repeated-ids")
-    return only(repeated, "left_anti", kept).unionAll(only(repeated, "left_semi", kept).dropDuplicates(["doc_id"]))
+    repeated = stored(repeated.select("_id", "_text"), "repeated-texts")
+    return only(repeated, "left_anti", kept).unionAll(only(repeated, "left_semi", kept).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
