@@ -42,7 +42,8 @@ RATIOS = (
 )
 
 
-def _words(text: Column) -> Column:
+def words_of(text: Column) -> Column:
+    """The runs of signs other than white space (ASCII); none for a null text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
@@ -53,7 +54,7 @@ def measure(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     step = docs.select(
-        doc.alias("doc"), F.col("lang").alias("lang"), F.col("source").alias("source"), _words(F.col("text")).alias("words"),
+        doc.alias("doc"), F.col("lang").alias("lang"), F.col("source").alias("source"), words_of(F.col("text")).alias("words"),
         lines.alias("lines"), F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
     )
     windows = F.when(
