@@ -57,8 +57,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the committed ``version=`` folders under ``root``, oldest first."""
+def committed_versions(spark: SparkSession, root: str, after: str = "") -> list[str]:
+    """Names of the committed ``version=`` folders under ``root``, oldest first; only those behind ``after`` in name order."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
@@ -66,7 +66,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     names = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith("version=") and name > after:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)

@@ -1,207 +1,84 @@
 """Continent monthly totals kept current while deliveries stream in.
 
-Two ways to keep the totals, chosen by ``method``:
-
-``"recompute"`` (default). The stream shares the upsert's change log: after a
-batch's winners are written, only the months that batch touched are
-recomputed from the change log (read with partition pruning on
-``year_month``, reduced to the newest delivery per key, summed per
-continent) and written under the batch id. The result takes, for every
-month, the totals of the latest batch that recomputed it. Work per batch
-grows with the size of the touched months; everything runs in the JVM.
-
-``"incremental"``. Each (location, date) keeps its current winning delivery
-in Spark's streaming state store. A newer delivery emits a retraction of the
-key's old contribution and its new one; an older or repeated delivery emits
-nothing. The comparison runs in ``applyInPandasWithState`` (compare and
-replace with a retraction has no built-in operator). Each batch sums its
-deltas per (continent, month), a table bounded by continents times months,
-adds them to the previous totals and publishes them as a snapshot named by
-the batch id. Work per batch grows with the batch, not the table, but every
-touched key costs a Python call: about 15 times slower than recompute on one
-machine with a small table, and the better choice once the months a batch
-touches hold far more rows than the batch and many executors share the
-per-key work.
-
-Either way a replayed batch rewrites or skips its own output, so a restart
-neither loses nor double counts. A row counts when continent, new_cases and
-new_deaths are all present (NaN counts as missing), as in
-``rollups.group_monthly_series``; sums of deltas are exact for whole-number
-counts.
+The stream shares the upsert's store. After a batch's winners are written, each
+is compared with the delivery that the store held for its (location, date)
+before. Where the new one wins, its counts are added and those of the old one
+taken away, so a batch only adds differences to the totals of the batch before.
+The comparison is one join on the batch's keys; the store is read only
+on the batch's dates, where its files are in date order. The work of a batch
+therefore follows the batch and its dates, not the age of the store.
+
+The totals, a row for each continent and month, are published under the
+batch id. A replayed batch skips what it has committed and compares with the
+store as it was ahead of it, so a restart neither loses nor double counts. A
+row counts when continent, new_cases and new_deaths are all present (NaN counts
+as missing), as in ``rollups.group_monthly_series``; sums of differences are
+exact for whole-number counts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panelkit.functions.measures import all_present
-from panelkit.operators.panel import build_panel, keyed
+from panelkit.operators.panel import KEY, ORDER, build_panel, delivery_order
 from panelkit.sources.sinks import committed_versions, publish_snapshot
-from panelkit.streaming.upsert import (
-    batch_of,
-    batch_version,
-    change_log,
-    committed_batch,
-    committed_paths,
-    report_stream,
-    write_batch,
-)
-
-DELTA_SCHEMA = "continent string, year_month string, d_cases double, d_deaths double, d_rows long"
-STATE_SCHEMA = "micros long, row_id long, continent string, cases double, deaths double"
+from panelkit.streaming.upsert import TAIL_BATCHES, batch_of, batch_version, committed_batch, report_stream, start_batches, stored_rows, write_batch
+
+COUNTED = ("continent", "new_cases", "new_deaths")
 TOTALS_SCHEMA = "continent string, year_month string, cases double, deaths double, rows long"
-RECOMPUTED_SCHEMA = "year_month string, continent string, cases double, deaths double, batch_id long"
 
 
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and math.isnan(value))
+def total_changes(winners: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch's winners change in the totals: ``(continent, year_month, cases, deaths, rows)``, one row for each count added or taken away.
 
+    ``earlier`` holds the deliveries stored before, repeated keys included.
+    """
+    # A batch may touch any date, but there are only so many days.
+    dates = [r["date"] for r in winners.select("date").distinct().collect()]
+    months = sorted({f"{d:%Y-%m}" for d in dates})
+    known = earlier.where(F.col("year_month").isin(*months) & F.col("date").isin(*dates)).join(winners.select(*KEY), [*KEY], "left_semi")
 
-def _counted(continent, cases, deaths) -> bool:
-    return not (_missing(continent) or _missing(cases) or _missing(deaths))
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*KEY, F.struct(*COUNTED, delivery_order().alias("delivery")).alias(name))
 
+    joined = side(winners, "new").join(side(build_panel(known, columns=[*COUNTED, *ORDER]), "old"), [*KEY], "left")
+    newer = joined.where(F.col("old").isNull() | (F.col("new.delivery") > F.col("old.delivery")))
+    changes = F.array(*[
+        F.struct(F.col(f"{name}.continent").alias("continent"), (sign * F.col(f"{name}.new_cases")).alias("cases"), (sign * F.col(f"{name}.new_deaths")).alias("deaths"), F.lit(sign).cast("long").alias("rows"))
+        for name, sign in (("new", 1), ("old", -1))
+    ])
+    rows = newer.select(F.date_format("date", "yyyy-MM").alias("year_month"), F.explode(changes).alias("change"))
+    return rows.select("change.continent", "year_month", "change.cases", "change.deaths", "change.rows").where("continent IS NOT NULL AND cases IS NOT NULL AND deaths IS NOT NULL")
 
-def _replace_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the change in contribution when a newer delivery replaces a key's winner."""
-    best = None
-    for frame in batches:
-        if not len(frame):
-            continue
-        micros, row_ids = frame["micros"].to_numpy(), frame["row_id"].to_numpy()
-        i = int(np.lexsort((row_ids, micros))[-1])
-        candidate = (int(micros[i]), int(row_ids[i]), frame["continent"].iat[i], frame["cases"].iat[i], frame["deaths"].iat[i])
-        if best is None or candidate[:2] > best[:2]:
-            best = candidate
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
-        return
-    cont = None if _missing(best[2]) else best[2]
-    cases = None if _missing(best[3]) else float(best[3])
-    deaths = None if _missing(best[4]) else float(best[4])
-    year_month = key[1].strftime("%Y-%m")
-    out = []
-    if old is not None and _counted(old[2], old[3], old[4]):
-        out.append((old[2], year_month, -float(old[3]), -float(old[4]), -1))
-    if _counted(cont, cases, deaths):
-        out.append((cont, year_month, cases, deaths, 1))
-    state.update((best[0], best[1], cont, cases, deaths))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=["continent", "year_month", "d_cases", "d_deaths", "d_rows"])
-
-
-def contribution_deltas(deliveries: DataFrame) -> DataFrame:
-    """Streaming (continent, year_month, d_cases, d_deaths, d_rows) changes per key."""
-    rows = keyed(deliveries).select(
-        "location",
-        "date",
-        F.unix_micros("reported_at").alias("micros"),
-        "row_id",
-        "continent",
-        F.nanvl("new_cases", F.lit(None).cast("double")).alias("cases"),
-        F.nanvl("new_deaths", F.lit(None).cast("double")).alias("deaths"),
-    )
-    return rows.groupBy("location", "date").applyInPandasWithState(
-        _replace_winner, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def apply_deltas(deltas: DataFrame, batch_id: int, totals_root: str) -> None:
-    """Add one batch's deltas to the latest totals and publish them under the batch id."""
-    spark = deltas.sparkSession
-    versions = committed_versions(spark, totals_root)
-    if any(batch_of(v) == batch_id for v in versions):
-        return
-    change = deltas.groupBy("continent", "year_month").agg(
-        F.sum("d_cases").alias("cases"), F.sum("d_deaths").alias("deaths"), F.sum("d_rows").alias("rows")
-    )
-    earlier = [v for v in versions if batch_of(v) < batch_id]
-    if earlier:
-        change = spark.read.schema(TOTALS_SCHEMA).parquet(f"{totals_root}/{earlier[-1]}").unionByName(change)
-    totals = change.groupBy("continent", "year_month").agg(
-        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("rows").alias("rows")
-    )
-    publish_snapshot(totals.coalesce(1), totals_root, version=batch_version(batch_id))
-
-
-def month_totals(panel_rows: DataFrame) -> DataFrame:
-    """Continent totals per ``year_month`` over complete panel rows."""
-    rows = panel_rows.where(all_present(["location", "date", "continent", "new_cases", "new_deaths"]))
-    return rows.groupBy("continent", "year_month").agg(
-        F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")
-    )
-
-
-def recompute_months(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write the batch's winners, then the totals of every month it touched."""
+
+def _newest_totals(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    root = f"{store}/totals"
+    versions = [v for v in committed_versions(spark, root) if before is None or batch_of(v) < before]
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/{versions[-1]}") if versions else spark.createDataFrame([], TOTALS_SCHEMA)
+
+
+def add_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Write the batch's winners, then the totals with its changes."""
     spark = batch.sparkSession
     winners = write_batch(batch, batch_id, store)
-    totals_root = f"{store}/totals"
-    if committed_batch(spark, totals_root, batch_id) is not None:
+    if committed_batch(spark, f"{store}/totals", batch_id) is not None:
         return
-    months = [r[0] for r in winners.select("year_month").distinct().collect()]
-    log = change_log(spark, store).where(F.col("year_month").isin(*months))
-    current = build_panel(log, columns=["continent", "new_cases", "new_deaths"]).withColumn(
-        "year_month", F.date_format("date", "yyyy-MM")
-    )
-    marker = spark.createDataFrame([(m,) for m in months], "year_month string")
-    out = marker.join(month_totals(current), "year_month", "left").withColumn("batch_id", F.lit(batch_id))
-    publish_snapshot(out.coalesce(1), totals_root, version=batch_version(batch_id))
+    changes = total_changes(winners, stored_rows(spark, store, before=batch_id))
+    both = _newest_totals(spark, store, before=batch_id).unionByName(changes)
+    totals = both.groupBy("continent", "year_month").agg(*[F.sum(c).alias(c) for c in ("cases", "deaths", "rows")])
+    publish_snapshot(totals.coalesce(1), f"{store}/totals", version=batch_version(batch_id))
 
 
 def start_month_totals(
-    spark: SparkSession,
-    source_path: str,
-    store: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    method: str = "recompute",
+    spark: SparkSession, source_path: str, store: str, checkpoint: str, files_per_batch: int | None = None, tail_batches: int = TAIL_BATCHES
 ) -> StreamingQuery:
-    """Stream deliveries from ``source_path`` into continent monthly totals at ``store``."""
-    deliveries = report_stream(spark, source_path, files_per_batch)
-    if method == "incremental":
-        writer = contribution_deltas(deliveries).writeStream.outputMode("append").foreachBatch(
-            lambda df, bid: apply_deltas(df, bid, f"{store}/totals")
-        )
-    elif method == "recompute":
-        writer = deliveries.writeStream.foreachBatch(lambda df, bid: recompute_months(df, bid, store))
-    else:
-        raise ValueError("method must be 'recompute' or 'incremental'")
-    return (
-        writer.option("checkpointLocation", checkpoint)
-        .queryName(f"continent_month_totals_{method}")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def read_totals(spark: SparkSession, store: str, method: str = "recompute") -> DataFrame:
-    """Current continent monthly totals kept by the given method."""
-    if method == "recompute":
-        return _read_recomputed(spark, store)
-    root = f"{store}/totals"
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], "continent string, year_month string, cases double, deaths double")
-    latest = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/{versions[-1]}")
-    return latest.where(F.col("rows") > 0).select("continent", "year_month", "cases", "deaths")
-
-
-def _read_recomputed(spark: SparkSession, store: str) -> DataFrame:
-    """Per month, the totals of the latest batch that recomputed it."""
-    paths = committed_paths(spark, f"{store}/totals")
-    if not paths:
-        return spark.createDataFrame([], "continent string, year_month string, cases double, deaths double")
-    written = spark.read.schema(RECOMPUTED_SCHEMA).parquet(*paths)
-    latest = Window.partitionBy("year_month")
-    newest = written.withColumn("_last", F.max("batch_id").over(latest)).where(F.col("batch_id") == F.col("_last"))
-    return newest.where(F.col("continent").isNotNull()).select("continent", "year_month", "cases", "deaths")
+    """Stream deliveries from ``source_path`` into the store, with its continent monthly totals."""
+    stream = report_stream(spark, source_path, files_per_batch)
+    return start_batches(stream, lambda df, bid: add_batch(df, bid, store), store, checkpoint, "continent_month_totals", tail_batches=tail_batches)
+
+
+def read_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Current continent monthly totals."""
+    return _newest_totals(spark, store).where("rows > 0").select("continent", "year_month", "cases", "deaths")

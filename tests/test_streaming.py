@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -60,36 +61,82 @@ def test_upsert_survives_stop_and_restart(spark, data_root, tmp_path):
     assert upsert.quarantine_log(spark, store).count() == reports.where("location IS NULL OR date IS NULL").count()
 
 
-@pytest.mark.parametrize("method", ["recompute", "incremental"])
-def test_month_totals_stream_equals_batch(spark, data_root, tmp_path, method):
-    reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=3)
+def inbox_for(tmp_path, parts):
+    """A watched folder, and a function that delivers one part's files there."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+
+    def deliver(i):
+        for f in os.listdir(parts[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(parts[i], f), inbox / f"{i}-{f}")
+
+    return str(inbox), deliver
+
+
+@pytest.mark.parametrize("tail_batches", [1, 2, 50])
+def test_month_totals_stream_equals_batch(spark, data_root, tmp_path, tail_batches):
+    reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=3)
+    inbox, deliver = inbox_for(tmp_path, parts)
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     # Deliveries arrive out of time order, with a stop and restart after each.
     for i in (2, 0, 1):
-        part = parts[i]
-        for f in os.listdir(part):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(part, f), inbox / f"{i}-{f}")
-        monthly.start_month_totals(spark, str(inbox), store, ckpt, files_per_batch=1, method=method).awaitTermination()
-    got = monthly.read_totals(spark, store, method)
+        deliver(i)
+        monthly.start_month_totals(spark, inbox, store, ckpt, files_per_batch=1, tail_batches=tail_batches).awaitTermination()
+    got = monthly.read_totals(spark, store)
     want = group_monthly_series(build_panel(reports))
     assert as_rows(got.collect()) == as_rows(want.select(*got.columns).collect())
 
 
-def test_compacted_stream_panel_is_a_snapshot(spark, data_root, tmp_path):
-    from panelkit.plans import jobs
+def test_readers_open_only_the_snapshot_and_later_batches(spark, data_root, tmp_path):
+    reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=3)
+    inbox, deliver = inbox_for(tmp_path, parts)
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
 
+    def run(tail_batches=50):
+        upsert.start_upsert(spark, inbox, store, ckpt, tail_batches=tail_batches).awaitTermination()
+
+    def opened():
+        return {f.split("version=")[0].rstrip("/").rpartition("/")[2] + ":" + str(upsert.batch_of("version=" + f.split("version=")[1])) for f in upsert.read_stored_panel(spark, store).inputFiles()}
+
+    assert upsert.compact_panel(spark, store) is None
+    deliver(2)
+    run()
+    deliver(0)
+    run(tail_batches=2)  # compacts after this batch
+    assert opened() == {"snapshots:1"}
+    assert upsert.compact_panel(spark, store) == f"{store}/snapshots/{os.listdir(store + '/snapshots')[0]}"
+    deliver(1)
+    run()
+    assert opened() == {"snapshots:1", "changes:2"}
+    expected = build_panel(reports)
+    for _ in range(2):  # before and after the last compaction
+        stored = upsert.read_stored_panel(spark, store)
+        assert as_rows(stored.collect()) == as_rows(expected.select(*stored.columns).collect())
+        upsert.compact_panel(spark, store)
+    assert opened() == {"snapshots:2"}
+
+
+def test_a_replayed_batch_changes_nothing(spark, data_root, tmp_path):
     reports, parts = split_feed(spark, data_root, str(tmp_path / "staged"), parts=2)
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for i, part in enumerate(parts):
-        for f in os.listdir(part):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(part, f), inbox / f"{i}-{f}")
-    store, ckpt, panel_dir = str(tmp_path / "store"), str(tmp_path / "ckpt"), str(tmp_path / "panel")
-    upsert.start_upsert(spark, str(inbox), store, ckpt, files_per_batch=1).awaitTermination()
-    upsert.compact_panel(spark, store, panel_dir)
-    stored = jobs.read_panel(spark, panel_dir)
-    assert as_rows(stored.collect()) == as_rows(build_panel(reports).select(*stored.columns).collect())
+    store = str(tmp_path / "store")
+    batches = [spark.read.schema(reports.schema).parquet(p) for p in parts]
+    monthly.add_batch(batches[1], 0, store)
+    upsert.write_batch(batches[0], 1, store)  # stopped before the totals were written,
+    upsert.compact_panel(spark, store)  # and the slice compacted meanwhile
+    for _ in range(2):
+        monthly.add_batch(batches[0], 1, store)
+    got = monthly.read_totals(spark, store)
+    assert as_rows(got.collect()) == as_rows(group_monthly_series(build_panel(reports)).select(*got.columns).collect())
+
+
+def test_a_batch_reads_the_store_only_on_its_own_dates(spark, data_root, tmp_path):
+    store = str(tmp_path / "store")
+    reports = reports_in(spark, f"{data_root}/sf0.001")
+    upsert.write_batch(reports, 0, store)
+    batch = reports.where("date = DATE'2021-03-15'").withColumn("row_id", F.col("row_id") + 10_000_000)
+    winners = upsert.write_batch(batch, 1, store)
+    changes = monthly.total_changes(winners, upsert.stored_rows(spark, store, before=1))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*year_month", plan) and "EqualTo(date,2021-03-15)" in plan
+    assert as_rows(changes.groupBy("continent").agg(F.sum("cases"), F.sum("rows")).collect()) == as_rows((r[0], 0.0, 0) for r in changes.select("continent").distinct().collect())
