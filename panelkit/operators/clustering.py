@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,6 @@ SEED = 1
 FIRST_ROUNDS = 300
 #: Centres that move less than this between rounds stand still; sums of floats never repeat exactly.
 TOLERANCE = 1e-9
-#: Starts to try before a fit that leaves a cluster empty is accepted.
-STARTS = 10
 
 
 def z_name(feature: str) -> str:
@@ -63,29 +62,68 @@ def _vector(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="error").transform(df)
 
 
-def fit_kmeans(points: DataFrame, k: int, features_col: str = "zvec", seed: int = SEED, rounds: int = FIRST_ROUNDS) -> KMeansModel:
+@dataclass
+class Centres:
+    """K-means centres that label points by the nearest one, like a fitted Spark ML model."""
+
+    centres: list[list[float]]
+    features_col: str = "zvec"
+
+    def clusterCenters(self) -> list[list[float]]:
+        return self.centres
+
+    def transform(self, points: DataFrame) -> DataFrame:
+        return self.measured(points).withColumn("cluster", F.col("_nearest.cluster")).drop("_nearest")
+
+    def measured(self, points: DataFrame) -> DataFrame:
+        """Add ``_nearest``: the squared distance to the nearest centre, and its number."""
+        at = vector_to_array(self.features_col)
+
+        def distance(centre: list[float]):
+            squares = F.zip_with(at, F.array(*[F.lit(float(x)) for x in centre]), lambda x, y: (x - y) * (x - y))
+            return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
+
+        return points.withColumn("_nearest", F.least(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(self.centres)]))
+
+
+def with_all_clusters(points: DataFrame, centres: Sequence[Sequence[float]], features_col: str = "zvec") -> Centres:
+    """Go on from centres of which some have no points: an empty cluster starts anew at the point farthest from its own centre.
+
+    Each new start lowers the sum of squared distances, so with at least as many distinct points as centres
+    this ends with every cluster in use. A round brings one row per cluster to the driver.
+    """
+    now = Centres([[float(x) for x in c] for c in centres], features_col)
+    at, size = vector_to_array(features_col), len(now.centres[0])
+    while True:
+        means = F.array(*[F.avg(F.get(at, F.lit(i))) for i in range(size)]).alias("mean")
+        farthest = F.max(F.struct("_nearest.distance", at.alias("point"))).alias("farthest")
+        found = {r["cluster"]: r for r in now.measured(points).groupBy("_nearest.cluster").agg(means, farthest).collect()}
+        moved = [list(found[i]["mean"]) if i in found else c for i, c in enumerate(now.centres)]
+        empty = [i for i in range(len(moved)) if i not in found]
+        if not empty and max(abs(x - y) for a, b in zip(moved, now.centres, strict=True) for x, y in zip(a, b, strict=True)) < TOLERANCE:
+            return Centres(moved, features_col)
+        if empty:
+            moved[empty[0]] = list(max(r["farthest"] for r in found.values())["point"])
+        now = Centres(moved, features_col)
+
+
+def fit_kmeans(points: DataFrame, k: int, features_col: str = "zvec", seed: int = SEED, rounds: int = FIRST_ROUNDS) -> KMeansModel | Centres:
     """K-means run until its centres stand still, with all k clusters in use.
 
     At that point every centre is the mean of its members and every point is
     nearest to its own centre. A fit cut short by its round limit is repeated
-    with a higher one, and a fit with an empty cluster from another start.
+    with a higher one; from a fit with an empty cluster, ``with_all_clusters`` goes on.
     """
-    model = None
-    for start in range(seed, seed + STARTS):
-        limit = rounds
-        while model is None or model.summary.numIter >= limit:
-            limit = limit if model is None else 2 * limit
-            km = KMeans(k=int(k), seed=start, maxIter=limit, tol=TOLERANCE, featuresCol=features_col, predictionCol="cluster")
-            model = km.fit(points)
-        if all_used(model, k):
+    while True:
+        model = KMeans(k=int(k), seed=seed, maxIter=rounds, tol=TOLERANCE, featuresCol=features_col, predictionCol="cluster").fit(points)
+        if model.summary.numIter < rounds:
             break
-        if start < seed + STARTS - 1:
-            model = None
-    return model
-
-
-def all_used(model: KMeansModel, k: int) -> bool:
-    return sum(n > 0 for n in model.summary.clusterSizes) == k
+        rounds *= 2
+    sizes = model.summary.clusterSizes
+    if len(sizes) == k and all(sizes):
+        return model
+    centres = [list(c) for c in model.clusterCenters()]
+    return with_all_clusters(points, centres + centres[:1] * (k - len(centres)), features_col)
 
 
 def kmeans_fixed_k(z: DataFrame, k: int = 2, seed: int = SEED) -> DataFrame:
@@ -124,7 +162,7 @@ def silhouette_by_label(df: DataFrame, features: Sequence[str], label: str) -> D
 class Choice:
     curve: list[tuple[int, float | None, bool]]
     best_k: int | None
-    model: KMeansModel | None
+    model: KMeansModel | Centres | None
 
 
 def choose_k(
@@ -134,9 +172,7 @@ def choose_k(
 
     k is capped by the number of distinct points. ``score_on='raw'`` scores
     the unscaled features with labels from the scaled fit; ``'scaled'``
-    scores the space the fit used. If every start leaves a cluster empty, k gets no
-    score and cannot win, so the chosen labelling uses all k labels; ties go
-    to the smaller k.
+    scores the space the fit used. Ties go to the smaller k.
 
     The fits are independent, so up to ``parallelism`` of them are submitted
     at once from driver threads (as Spark ML's cross-validation does); each
@@ -148,8 +184,6 @@ def choose_k(
 
     def fit_and_score(k: int):
         model = fit_kmeans(points, k, seed=seed)
-        if not all_used(model, k):
-            return k, None, model
         return k, silhouette_score(model.transform(points), col, "cluster"), model
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:

@@ -43,19 +43,23 @@ def answer_column(answer: str) -> str:
     return answer.replace(" ", "_")
 
 
-def survey_shares(long: DataFrame, location: str, topic: str, answers: Sequence[str]) -> DataFrame:
+def survey_shares(wide: DataFrame, location: str, topic: str, answers: Sequence[str], empty_waves: bool = False) -> DataFrame:
     """One country's shares on a topic: one row per distinct set of shares, with its latest year.
 
-    The answers become columns (``pivot`` with the values given, so no extra
-    pass to discover them); waves with equal shares collapse to one row.
+    Waves with equal shares collapse to one row. A wave without any of the shares
+    is left out unless ``empty_waves`` asks for it, as a row of nulls.
     """
-    rows = long.where(
-        (F.col("location") == F.lit(location)) & (F.col("topic") == F.lit(topic)) & F.col("answer").isin(*answers)
-    )
-    wide = rows.groupBy("location", "year").pivot("answer", list(answers)).agg(F.max("pct"))
-    cols = [answer_column(a) for a in answers]
-    wide = wide.select("location", "year", *[F.col(f"`{a}`").alias(answer_column(a)) for a in answers])
-    return wide.groupBy("location", *cols).agg(F.max("year").alias("year"))
+
+    def share(answer: str):
+        columns = [f"{t}__{a}_pct" for t, t_name in SURVEY_TOPICS.items() for a, a_name in SURVEY_ANSWERS.items() if (t_name, a_name) == (topic, answer)]
+        present = [F.nanvl(F.col(c), F.lit(None).cast("double")) for c in columns if c in wide.columns]
+        return F.max(F.coalesce(*present) if present else F.lit(None).cast("double")).alias(answer_column(answer))
+
+    names = [answer_column(a) for a in answers]
+    waves = wide.where(F.col("name") == F.lit(location)).groupBy(F.col("name").alias("location"), "year").agg(*map(share, answers))
+    if not empty_waves:
+        waves = waves.where(F.coalesce(*names).isNotNull())
+    return waves.groupBy("location", *names).agg(F.max("year").alias("year"))
 
 
 def survey_features(long: DataFrame, shares: Sequence[tuple[str, str]]) -> DataFrame:

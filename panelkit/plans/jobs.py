@@ -17,12 +17,18 @@ from panelkit.functions.calendar import as_date
 from panelkit.operators.panel import build_panel, quarantined
 from panelkit.plans.common import MONTH, PANEL_SQL, PSEUDO_SQL, TOP_N, YEAR
 from panelkit.plans.daily import month_ranking
-from panelkit.session import shared_dir
+from panelkit.session import shared_dir, table_path
+from panelkit.sources.csv_files import read_reports_csv, unreadable_fields
 from panelkit.sources.readers import reports_in
 from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
-from panelkit.sources.sinks import current_snapshot_path, new_version, publish_snapshot, read_result_csv, write_result_csv
+from panelkit.sources.sinks import current_snapshot_path, files_mark, new_version, publish_snapshot, read_result_csv, version_with_mark, write_result_csv
 
 RELATIVE_N = 10
+#: Small pages and a Bloom filter let a lookup of one place skip nearly all of a file that is sorted by place.
+PANEL_FORM = {
+    "parquet.page.row.count.limit": 2000, "parquet.bloom.filter.enabled#location": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": 1 << 17,
+}
 PANEL_SCHEMA = T.StructType([*REPORTS_SCHEMA.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
 
@@ -34,26 +40,47 @@ def quarantine_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/panelkit/tables/quarantine"
 
 
-def store_panel(reports: DataFrame, panel_dir: str, quarantine_dir: str) -> str:
+def store_panel(reports: DataFrame, panel_dir: str, quarantine_dir: str, mark: str = "") -> str:
     """Build the clean panel from a full feed snapshot and publish it as the new version.
 
     The panel is written partitioned by year and month so date-bounded
-    readers prune whole folders; rows without a location or date go to the
-    quarantine table under the same version name.
+    readers prune whole folders, and sorted by location so that those of one place
+    skip most of each file. Rows without a location or date go to the
+    quarantine table under the same version name. ``mark`` tells which feed the version was made from.
     """
-    version = new_version()
+    version = new_version(mark)
     panel = build_panel(reports, columns=REPORT_NAMES).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     # Rebalance by month before the write: adaptive execution then splits
     # large months and merges small ones, so each task writes a few
     # well-sized files of one month instead of a sliver of every month.
-    panel = panel.hint("rebalance", "year", "month")
+    panel = panel.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "location", "date")
     publish_snapshot(quarantined(reports), quarantine_dir, version=version)
-    return publish_snapshot(panel, panel_dir, partition_by=("year", "month"), version=version)
+    return publish_snapshot(panel, panel_dir, ("year", "month"), version, PANEL_FORM)
+
+
+def store_panel_from_csv(spark: SparkSession, csv_dir: str, panel_dir: str, quarantine_dir: str, rejects_dir: str) -> tuple[str, str]:
+    """Load CSV deliveries into the stored panel; returns the paths of the new version and of its rejects.
+
+    A field that can't be read as its column's type counts as null, so a row with an unreadable date is set
+    aside. The rejects table keeps each such field with its text, its row's id and place, and its file.
+    """
+    panel = store_panel(read_reports_csv(spark, csv_dir), panel_dir, quarantine_dir)
+    rejects = unreadable_fields(spark, csv_dir, REPORTS_SCHEMA, ["row_id", "location"])
+    return panel, publish_snapshot(rejects, rejects_dir, version=panel.rpartition("/")[2])
+
+
+def current_panel(spark: SparkSession, tables_dir: str) -> str:
+    """The stored panel made from the feed as it is now; built only if no version was made from the same files."""
+    mark = files_mark(spark, table_path(tables_dir, "daily_reports"))
+    found = version_with_mark(spark, panel_root(spark), mark)
+    return found or store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark), mark)
 
 
 def read_panel(spark: SparkSession, panel_dir: str, start=None, end=None, version: str | None = None) -> DataFrame:
     """The stored panel at ``version`` (a published path; default: the current one), with the feed's columns only.
 
+    A filter on ``location`` reads only the pages of the files that may hold the place.
+
     Optional inclusive ``start``/``end`` dates also bound the ``year`` and
     ``month`` partition columns, so whole month folders outside the range
     are never listed or read.
@@ -77,7 +104,8 @@ def ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by year and month; a rerun publishes a new version that
     replaces the earlier one for every reader.
     """
-    version = store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark))
+    mark = files_mark(spark, table_path(tables_dir, "daily_reports"))
+    version = store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark), mark)
     return read_panel(spark, panel_root(spark), version=version)
 
 
@@ -85,8 +113,8 @@ STORED_PANEL_MONTH_SQL = f"WITH {PANEL_SQL} SELECT * FROM panel WHERE year(date)
 
 
 def stored_panel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The preset month of the stored panel; only that month's folder is read back."""
-    version = store_panel(reports_in(spark, tables_dir), panel_root(spark), quarantine_root(spark))
+    """The preset month of the stored panel; only that month's folder is read, and the panel is rebuilt only if the feed has changed."""
+    version = current_panel(spark, tables_dir)
     last = calendar.monthrange(YEAR, MONTH)[1]
     return read_panel(spark, panel_root(spark), dt.date(YEAR, MONTH, 1), dt.date(YEAR, MONTH, last), version)
 

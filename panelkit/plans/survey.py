@@ -53,29 +53,29 @@ def ingest_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(publish_snapshot(table, root))
 
 
-def _shares_sql(topic: str, answers) -> str:
+def _shares_sql(topic: str, answers, empty_waves: bool = False) -> str:
     prefix = {v: k for k, v in SURVEY_TOPICS.items()}[topic]
     cols = [f"{prefix}__{sv.answer_column(a)}_pct AS {sv.answer_column(a)}" for a in answers]
-    any_present = " OR ".join(f"{prefix}__{sv.answer_column(a)}_pct IS NOT NULL" for a in answers)
+    any_present = "true" if empty_waves else " OR ".join(f"{prefix}__{sv.answer_column(a)}_pct IS NOT NULL" for a in answers)
     names = ", ".join(sv.answer_column(a) for a in answers)
     return f"""WITH s AS (SELECT DISTINCT * FROM vaccine_survey)
 SELECT name AS location, {names}, max(year) AS year FROM (SELECT name, year, {', '.join(cols)} FROM s
 WHERE name = {BUSIEST_NAME_SQL} AND ({any_present})) AS p GROUP BY name, {names}"""
 
 
-SURVEY_IMPORTANCE_SQL = _shares_sql("importance", sv.IMPORTANCE_ANSWERS)
+SURVEY_IMPORTANCE_SQL = _shares_sql("importance", sv.IMPORTANCE_ANSWERS, empty_waves=True)
 SURVEY_SAFETY_SQL = _shares_sql("safety", sv.IMPORTANCE_ANSWERS)
 SURVEY_EFFECTIVENESS_SQL = _shares_sql("effectiveness", sv.EFFECTIVENESS_ANSWERS)
 
 
-def _shares(spark: SparkSession, tables_dir: str, topic: str, answers) -> DataFrame:
+def _shares(spark: SparkSession, tables_dir: str, topic: str, answers, empty_waves: bool = False) -> DataFrame:
     wide = survey_in(spark, tables_dir)
-    return sv.survey_shares(sv.survey_long(wide), busiest_name(wide), topic, answers)
+    return sv.survey_shares(wide, busiest_name(wide), topic, answers, empty_waves)
 
 
 def survey_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Importance shares of the most surveyed country, once per distinct set."""
-    return _shares(spark, tables_dir, "importance", sv.IMPORTANCE_ANSWERS)
+    """Importance shares of the most surveyed country, once per distinct set; waves without any share count too."""
+    return _shares(spark, tables_dir, "importance", sv.IMPORTANCE_ANSWERS, empty_waves=True)
 
 
 def survey_safety(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Headered CSV files as publishers deliver them, bound to the declared schemas by column name.
 
 Files of one folder may order their columns differently and carry unknown ones. Spark binds a
-CSV schema by position, so the header of each file is read first (one line), and files with
+CSV schema by position, so one pass over the lines finds the headers of all files, and files with
 the same header are then read together. Headers match whatever their case, spaces and
 punctuation: ``Vaccine importance, Strongly agree (%)`` is ``vaccine_importance__strongly_agree_pct``.
 
-An empty field is null and a quoted empty one is empty text; all other text stays as it is.
+An empty field is null and a quoted empty one is empty text; all other text stays as it is. A field
+that can't be read as its column's type is null in the table, and ``unreadable_fields`` lists it with its text and file.
 """
 
 from __future__ import annotations
 
+import csv
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from panelkit.sources.schemas import COUNTRIES_SCHEMA, REPORTS_SCHEMA, SURVEY_SC
 #: Stands for quoted empty text while Spark reads, as it would take that for null.
 _EMPTY = "\ue000"
 FORM = {"quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": _EMPTY}
+_UNREADABLE = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("text", T.StringType())]))
 
 
 def header_key(name: str) -> str:
@@ -31,28 +35,52 @@ def header_key(name: str) -> str:
     return f"y{key}" if re.fullmatch(r"\d{4}", key) else key
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All CSV files under ``path`` with the columns of ``schema``; a column that a file lacks is null."""
-    by_header = defaultdict(list)
-    for (file,) in spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path).select("path").collect():
-        header = spark.read.options(**FORM | {"multiLine": False}).csv(file).first()
-        if header:
-            by_header[tuple(header_key(h or "") for h in header)].append(file)
-    parts = [_read(spark, files, header, schema) for header, files in by_header.items()]
-    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
+def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The distinct headers of the CSV files under ``path``, each with its files."""
+    lines = spark.read.option("pathGlobFilter", "*.csv*").text(path)
+    # Ids rise within a task, which reads each file from its start.
+    numbered = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    first = numbered.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    found = first.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    return {tuple(next(csv.reader([r["header"].removeprefix("\ufeff")]), [])): sorted(map(unquote, r["files"])) for r in found}
+
+
+def _parsed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows under ``path`` with the columns of ``schema``, ``_file``, and ``_unreadable``: the fields that don't fit their types."""
+    parts = [_read(spark, files, header, schema) for header, files in headers(spark, path).items()]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], T.StructType([*schema, T.StructField("_file", T.StringType()), T.StructField("_unreadable", _UNREADABLE)]))
 
 
 def _read(spark: SparkSession, files: list[str], header: tuple[str, ...], schema: T.StructType) -> DataFrame:
     text = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
     rows = spark.read.schema(text).options(**FORM, header=True).csv(files)
+    places = {header_key(h): i for i, h in reversed([*enumerate(header)])}
+    typed, unreadable = [], []
+    for field in schema.fields:
+        at = places.get(header_key(field.name))
+        value = F.lit(None).cast("string") if at is None else F.when(F.col(f"c{at}") == _EMPTY, "").otherwise(F.col(f"c{at}"))
+        if isinstance(field.dataType, T.StringType):
+            typed.append(value.alias(field.name))
+            continue
+        typed.append(value.try_cast(field.dataType).alias(field.name))
+        if at is not None:
+            unreadable.append(F.when(value.isNotNull() & value.try_cast(field.dataType).isNull(), F.struct(F.lit(header[at].strip()).alias("field"), value.alias("text"))))
+    found = F.array_compact(F.array(*unreadable)) if unreadable else F.array()
+    return rows.select(*typed, F.col("_metadata.file_path").alias("_file"), found.cast(_UNREADABLE).alias("_unreadable"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All CSV files under ``path`` with the columns of ``schema``; a column that a file lacks, or a field that can't be read, is null."""
+    return _parsed(spark, path, schema).select(*schema.names)
+
 
-    def column(field: T.StructField):
-        key = header_key(field.name)
-        value = F.col(f"c{header.index(key)}") if key in header else F.lit(None).cast("string")
-        value = F.when(value == _EMPTY, "").otherwise(value)
-        return (value if isinstance(field.dataType, T.StringType) else value.try_cast(field.dataType)).alias(field.name)
+def unreadable_fields(spark: SparkSession, path: str, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+    """``(*keep, field, text, file)``: every field that can't be read as its column's type, under its header, with the row's ``keep`` columns.
 
-    return rows.select(*map(column, schema.fields))
+    Repeated rows count once, with the first file that holds them.
+    """
+    rows = _parsed(spark, path, schema).select(*keep, F.explode("_unreadable").alias("found"), F.col("_file").alias("file"))
+    return rows.groupBy(*keep, F.col("found.field").alias("field"), F.col("found.text").alias("text")).agg(F.min("file").alias("file"))
 
 
 def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 #: Keeps text as it is: edge spaces, quotes, line breaks, and empty text apart from null.
 CSV_FORM = {
@@ -72,15 +72,29 @@ def committed_versions(spark: SparkSession, root: str, after: str = "") -> list[
     return sorted(names)
 
 
-def new_version() -> str:
+def new_version(mark: str = "") -> str:
+    """A folder name for a new version; ``mark`` ends it, for readers that look for a version made from a certain input."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"version={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"version={stamp}-{uuid.uuid4().hex[:8]}{mark and '-'}{mark}"
+
+
+def files_mark(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files under ``path``: their names, sizes and times of change. Their content isn't read."""
+    files = spark.read.format("binaryFile").load(path)
+    n, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{n}x{int(total or 0) % 2**64:016x}"
+
+
+def version_with_mark(spark: SparkSession, root: str, mark: str) -> str | None:
+    """The newest committed version under ``root`` whose name ends with ``mark``."""
+    found = [v for v in committed_versions(spark, root) if v.endswith(f"-{mark}")]
+    return f"{root.rstrip('/')}/{found[-1]}" if found else None
 
 
-def publish_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = (), version: str | None = None) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``."""
+def publish_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = (), version: str | None = None, options: dict | None = None) -> str:
+    """Write ``df`` as a new committed version of the table at ``root``; ``options`` go to the Parquet writer."""
     path = f"{root.rstrip('/')}/{version or new_version()}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

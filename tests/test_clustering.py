@@ -193,3 +193,14 @@ def test_fit_cut_short_is_repeated_until_every_point_is_nearest_its_own_mean(spa
     x, label = np.array([r["p"] for r in labelled]), np.array([r["cluster"] for r in labelled])
     means = np.array([x[label == k].mean(axis=0) for k in range(6)])
     assert (((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == label).all()
+
+
+@pytest.mark.parametrize("k", [2, 5, 9])
+def test_empty_clusters_start_anew_until_all_are_used(spark, points, k):
+    df = cl.prepare_points(points, ["x", "y"])
+    centres = cl.with_all_clusters(df, [[0.0, 0.0]] * k)  # equal centres leave all but one cluster empty
+    rows = [(tuple(r["zvec"]), r["cluster"]) for r in centres.transform(df).collect()]
+    assert {c for _, c in rows} == set(range(k))
+    means = {c: [sum(x) / len(x) for x in zip(*[p for p, own in rows if own == c], strict=True)] for c in range(k)}
+    for point, cluster in rows:
+        assert min(means, key=lambda c: (round(sum((a - b) ** 2 for a, b in zip(point, means[c], strict=True)), 9), c != cluster)) == cluster

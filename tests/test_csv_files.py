@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from panelkit.operators.panel import build_panel
-from panelkit.sources.csv_files import read_reports_csv, read_survey_csv, read_yearly_csv
+from panelkit.plans.jobs import read_panel, store_panel_from_csv
+from panelkit.sources.csv_files import headers, read_reports_csv, read_survey_csv, read_yearly_csv
+from tests.conftest import as_rows
 
 
 def test_reports_bind_by_name_and_keep_their_text(spark, tmp_path):
@@ -27,3 +29,32 @@ def test_publishers_headers(spark, tmp_path):
     (tmp_path / "y.csv").write_text("Country,2001, 1960\nBa,2.5,\n")
     row = read_yearly_csv(spark, str(tmp_path / "y.csv")).first()
     assert (row["country"], row["y2001"], row["y1960"]) == ("Ba", 2.5, None)
+
+
+def test_unreadable_fields_are_kept_with_their_file(spark, tmp_path):
+    files = tmp_path / "in coming+"  # signs that differ in an address
+    files.mkdir()
+    (files / "a b.csv").write_text('row_id,location,date,New cases,population,note\n7,Ba,2021-01-02,"1,234",n/a,?\n7,Ba,2021-01-02,"1,234",n/a,?\n8,Ba,31/12/2021,5,NaN,\n9,Bo,2021-01-02,"",,x\n')
+    (files / "b.csv").write_text("population,row_id,date,location\r\n12,10,2021-01-05,Ba\r\nmany,x11,2021-01-06,Be\r\n")
+    panel, rejects = store_panel_from_csv(spark, str(files), *(str(tmp_path / t) for t in ("panel", "quarantine", "rejects")))
+    found = [(r["row_id"], r["location"], r["field"], r["text"], r["file"].rpartition("/")[2]) for r in spark.read.parquet(rejects).collect()]
+    assert as_rows(found) == as_rows([
+        (7, "Ba", "New cases", "1,234", "a%20b.csv"), (7, "Ba", "population", "n/a", "a%20b.csv"), (8, "Ba", "date", "31/12/2021", "a%20b.csv"),
+        (9, "Bo", "New cases", "", "a%20b.csv"), (None, "Be", "row_id", "x11", "b.csv"), (None, "Be", "population", "many", "b.csv"),
+    ])
+    stored = [(r["location"], r["row_id"], r["new_cases"], r["population"]) for r in read_panel(spark, panel.rpartition("/")[0], version=panel).collect()]
+    assert as_rows(stored) == as_rows([("Ba", 7, None, None), ("Ba", 10, None, 12.0), ("Be", None, None, None), ("Bo", 9, None, None)])
+
+
+def test_headers_of_many_files_take_as_many_jobs_as_those_of_one(spark, tmp_path):
+    def jobs(count):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for i in range(count):
+            (folder / f"{i}.csv").write_text(f"row_id,location,own {i}\n{i},Ba,x\n")
+        spark.sparkContext.setJobGroup(str(count), "headers")
+        assert len(headers(spark, str(folder))) == count
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(count)))
+
+    assert jobs(1) == jobs(12)

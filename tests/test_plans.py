@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,15 @@ def test_swapping_comparison_sides_swaps_suffixes(panel):
     assert [(r[0], *r[4:], *r[1:4]) for r in a] == [tuple(r) for r in b]
 
 
+def test_comparisons_read_and_deduplicate_the_feed_once(spark, data_root):
+    from panelkit.plans import comparisons
+
+    for job in (comparisons.compare_period, comparisons.compare_month, comparisons.compare_monthly, comparisons.compare_period_totals):
+        plan = plan_of(job(spark, f"{data_root}/sf0.001"))
+        assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+        assert re.search(r"PushedFilters: \[[^\]]*In\(location", plan)
+
+
 def test_shares_total_one_hundred(panel):
     shares = share_of_total(rollups.month_by_group(panel, 2021, 3)).collect()
     assert sum(r["cases_pct"] for r in shares) == pytest.approx(100.0, abs=0.01 * len(shares))

@@ -79,3 +79,32 @@ def test_each_run_reads_its_own_version(spark, data_root, tmp_path):
     jobs.store_panel(reports, str(tmp_path / "panel"), str(tmp_path / "q"))
     places = jobs.read_panel(spark, str(tmp_path / "panel"), version=first).select("location").distinct().collect()
     assert [r[0] for r in places] == ["World"]
+
+
+def rows_scanned(df):
+    """Rows that the Parquet scan of a collected query handed on."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_of_one_place_skips_most_of_the_stored_panel(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setitem(jobs.PANEL_FORM, "parquet.page.row.count.limit", 50)  # few rows here, so small pages
+    panel_dir = str(tmp_path / "panel")
+    jobs.store_panel(reports_in(spark, f"{data_root}/sf0.01"), panel_dir, str(tmp_path / "q"))
+    march = jobs.read_panel(spark, panel_dir, "2021-03-01", "2021-03-31").select("location", "date", "new_cases")
+    assert march.where("location = 'Ba Islands'").count() == march.groupBy("location").count().where("location = 'Ba Islands'").first()["count"] > 0
+    assert 0 < rows_scanned(march.where("location = 'Ba Islands'")) <= 100 < march.count() / 3
+    assert rows_scanned(march.where("location = 'Ba Islandz'")) == 0  # within the names' range, but not in the Bloom filter
+
+
+def test_the_stored_panel_is_rebuilt_only_for_a_changed_feed(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "shared_dir", lambda _: str(tmp_path / "shared"))
+    tables = tmp_path / "tables"
+    reports = reports_in(spark, f"{data_root}/sf0.001").limit(500)
+    reports.write.parquet(str(tables / "daily_reports.parquet"))
+    first = jobs.current_panel(spark, str(tables))
+    assert jobs.current_panel(spark, str(tables)) == first
+    reports.limit(3).write.mode("append").parquet(str(tables / "daily_reports.parquet"))
+    second = jobs.current_panel(spark, str(tables))
+    assert second != first and jobs.current_panel(spark, str(tables)) == second

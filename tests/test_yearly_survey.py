@@ -78,10 +78,18 @@ def test_survey_shares_collapse_equal_waves(spark):
         row("Arden", 2017, same),  # identical repeat
         row("Arden", 2018, {"strongly_agree": 40.0, "tend_to_agree": 35.0, "agree": 75.0}),
     ]
-    long = sv.survey_long(spark.createDataFrame(rows, SURVEY_SCHEMA))
-    assert long.where("topic = 'importance' AND answer = 'agree'").count() == 3
-    got = sv.survey_shares(long, "Arden", "importance", sv.IMPORTANCE_ANSWERS).orderBy("year").collect()
-    assert [(r["strongly_agree"], r["tend_to_disagree"], r["year"]) for r in got] == [(50.0, None, 2017), (40.0, None, 2018)]
+    rows += [row("Arden", 2015, {}), row("Arden", 2014, {"strongly_agree": float("nan")}), row("Arden", 2013, {"disagree": 3.0})]
+    wide = spark.createDataFrame(rows, SURVEY_SCHEMA)
+    assert sv.survey_long(wide).where("topic = 'importance' AND answer = 'agree'").count() == 3
+
+    def shares(**options):
+        found = sv.survey_shares(wide, "Arden", "importance", sv.IMPORTANCE_ANSWERS, **options).orderBy("year").collect()
+        return [(r["strongly_agree"], r["tend_to_disagree"], r["year"]) for r in found]
+
+    assert shares() == [(50.0, None, 2017), (40.0, None, 2018)]
+    # Waves without any of the five shares are one set of nulls.
+    assert shares(empty_waves=True) == [(None, None, 2015), (50.0, None, 2017), (40.0, None, 2018)]
+    assert sv.survey_shares(wide, "Nowhere", "importance", sv.IMPORTANCE_ANSWERS, empty_waves=True).count() == 0
 
 
 def test_aliases_recover_variant_spellings(spark, wide, geo):
