@@ -3,11 +3,13 @@
 Only the histogram of piece lengths matters for how well pieces fit together,
 and it has at most ``capacity`` entries at any corpus size. On it the
 configuration linear program of bin packing is solved: a configuration is a
-multiset of lengths that fits one sequence, and the program covers every length
-with as few configurations as possible. Multiplicative weights price the lengths
-(a length loses weight as it gets covered), and a knapsack by dynamic programming
-finds the configuration of greatest price. The solution is rounded down, and what
-is left is packed by best fit, largest lengths first, in bulk per length.
+multiset of sizes that fits one sequence, and the program covers every size
+with as few configurations as possible. Multiplicative weights price the sizes
+(a size loses weight as it gets covered), and a knapsack by dynamic programming
+finds the configuration of greatest price. The solution is rounded to whole sequences, and what
+is left is solved again until nothing is. The program's sizes are lengths rounded up; the pieces
+behind them are chosen so that each sequence gets full. Only the smallest pieces, a twentieth of all tokens,
+stay for the end and go where they fit best.
 
 The outcome is a plan of at most a few thousand patterns. Each piece finds its place
 from its rank among the pieces of its length, so placing them is one narrow join.
@@ -23,7 +25,9 @@ import os
 import re
 import unicodedata
 import zlib
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +41,16 @@ from panelkit.session import table_path
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Rounds of the multiplicative-weights solver; each adds one configuration.
-ROUNDS = 120
-#: A round covers this share of the scarcest length in its configuration: the least share with few lengths, the greatest with many.
-STEPS = (0.05, 0.5)
-#: How fast a covered length loses its price.
-RATE = 4.0
+#: The program leaves the smallest pieces, this share of all tokens, to fill up the last sequences.
+FILLING = 0.05
+#: Lengths that round up to the same number of units are one size to the program.
+UNITS = 128
+#: Rounds of one solution at most; each adds one configuration.
+ROUNDS = 1000
+#: A round covers this share of the scarcest size in its configuration: the least share with few sizes, the greatest with many.
+STEPS = (0.01, 0.2)
+#: How much price a size loses per step that covers it.
+DISCOUNT = 0.8
 #: Words whose ids a worker remembers from one part of its texts to the next; a part's own words are always kept.
 KNOWN_WORDS = 500_000
 #: Punctuation that may end a word; the apostrophe can begin a token of its own.
@@ -97,19 +105,26 @@ class WordEncoder:
         for start in range(0, len(texts), 512):
             part = [t or "" for t in texts[start : start + 512]]
             # Texts with composed signs, or letters whose lower case depends on their place, keep to the full rules.
-            whole = [t.isascii() or (unicodedata.is_normalized("NFC", t) and not CONTEXTUAL.search(t)) for t in part]
-            split = [t.lower().replace("\n", " ").split(" ") if w else [] for t, w in zip(part, whole, strict=True)]
-            words = set().union(*split)
-            new = words.difference(self.known)
-            if new and len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, self.stems, new = {}, {}, words
-            if new:
-                self._learn(new)
-            for text, by_word, parts in zip(part, whole, split, strict=True):
-                if by_word:
-                    yield b"".join(map(self.known.__getitem__, parts))
-                else:
+            split = [t.lower().replace("\n", " ").split(" ") if t.isascii() or (unicodedata.is_normalized("NFC", t) and not CONTEXTUAL.search(t)) else None for t in part]
+            found = [self._joined(words) for words in split]
+            unknown = set().union(*[words for words, data in zip(split, found, strict=True) if words and data is None]).difference(self.known)
+            if unknown and len(self.known) + len(unknown) > KNOWN_WORDS:
+                self.known, self.stems = {}, {}
+                unknown = set().union(*[words for words, data in zip(split, found, strict=True) if words and data is None])
+            if unknown:
+                self._learn(unknown)
+            for text, words, data in zip(part, split, found, strict=True):
+                if words is None:
                     yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                else:
+                    yield self._joined(words) if data is None else data
+
+    def _joined(self, words: list[str] | None) -> bytes | None:
+        """The ids of the words in a row; None if one of them isn't known."""
+        try:
+            return None if words is None else b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return None
 
 
 def encoder(path: str) -> WordEncoder:
@@ -135,99 +150,170 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
         chunk, seen, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), np.array([END_ID], "<u4").tobytes()
         words = encoder(tokenizer)
         gc.disable()  # the memory of words has no cycles, and the collector would walk it again and again
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, data in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist()), strict=True):
-                data += end
-                for number, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at : at + 4 * capacity]
-                    length = len(part) // 4
-                    rows.append((doc_id, number, at // 4, length, zlib.crc32(part), chunk, int(seen[length]), part)[: 7 + with_ids])
-                    seen[length] += 1
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-        gc.enable()
+        try:
+            for batch in batches:
+                rows: list[tuple] = []
+                for doc_id, data in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist()), strict=True):
+                    data += end
+                    for number, at in enumerate(range(0, len(data), 4 * capacity)):
+                        part = data[at : at + 4 * capacity]
+                        length = len(part) // 4
+                        rows.append((doc_id, number, at // 4, length, zlib.crc32(part), chunk, int(seen[length]), part)[: 7 + with_ids])
+                        seen[length] += 1
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+        finally:
+            gc.enable()
 
     names = [f.split()[0] for f in schema.split(", ")]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()][: len(names)]
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(run, schema)
 
 
-def best_configuration(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """How often each length occurs in the configuration of greatest total price (unbounded knapsack)."""
-    by_length = np.full(capacity + 1, -np.inf)
-    by_length[lengths] = prices
-    value, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    backwards = value[::-1]
-    for room in range(1, capacity + 1):
-        # The rest of the room after a piece of 1, 2, ... tokens.
-        totals = by_length[1 : room + 1] + backwards[capacity - room + 1 :]
-        best = int(totals.argmax())
-        if totals[best] > value[room - 1]:
-            value[room], choice[room] = totals[best], best + 1
-        else:
-            value[room] = value[room - 1]
-    counts, room = np.zeros(len(lengths), np.int64), capacity
-    while room > 0:
-        if choice[room]:
-            counts[np.searchsorted(lengths, choice[room])] += 1
-        room -= int(choice[room]) or 1
+def best_configuration(prices: np.ndarray, sizes: np.ndarray, most: np.ndarray, capacity: int) -> np.ndarray:
+    """How often each size occurs in the configuration of greatest total price, at most ``most`` times (bounded knapsack)."""
+    value, steps = np.zeros(capacity + 1), []
+    for i, (price, size, left) in enumerate(zip(prices.tolist(), sizes.tolist(), np.minimum(most, capacity // sizes).tolist(), strict=True)):
+        copies = 1
+        while left > 0 and price > 0:  # 1, 2, 4, ... copies at a time make up any number
+            copies = min(copies, left)
+            more = value[: -copies * size] + copies * price
+            better = more > value[copies * size :]
+            if better.any():
+                value[copies * size :][better] = more[better]
+                steps.append((i, copies, copies * size, better))
+            left -= copies
+            copies *= 2
+    counts, room = np.zeros(len(sizes), np.int64), int(value.argmax())
+    for i, copies, used, better in reversed(steps):
+        if room >= used and better[room - used]:
+            counts[i] += copies
+            room -= used
     return counts
 
 
-def configuration_program(lengths: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
+def configuration_program(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
     """Configurations with fractional amounts that cover the demand, by multiplicative weights."""
-    weights, covered = lengths * demand / capacity, np.zeros(len(lengths))
-    step = float(np.clip(2 * len(lengths) / rounds, *STEPS))
+    covered, weights = np.zeros(len(sizes)), sizes / capacity
+    step = float(np.clip(len(sizes) / 800, *STEPS))
     chosen: dict[bytes, float] = {}
-    for _ in range(rounds):
-        counts = best_configuration(np.where(covered < 1, weights / demand, 0.0), lengths, capacity)
-        if not counts.any():
-            break
+    for _ in range(ROUNDS):
+        counts = best_configuration(np.where(covered < 1, weights, 0.0), sizes, demand, capacity)
         used = counts > 0
+        if not used.any():
+            break
         amount = step * float((demand[used] / counts[used]).min())
-        added = amount * counts / demand
-        covered += added
-        weights *= np.exp(-RATE * added)
+        covered += amount * counts / demand
+        weights = sizes / capacity * np.exp(-DISCOUNT / step * covered)
         chosen[counts.tobytes()] = chosen.get(counts.tobytes(), 0.0) + amount
     return [(np.frombuffer(c, np.int64), x) for c, x in chosen.items()]
 
 
-def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[int, dict[int, int]]]:
-    """Patterns ``(how many sequences, {length: pieces in each})`` that hold exactly the histogram's pieces."""
-    left = {length: n for length, n in histogram.items() if n}
-    plan: list[tuple[int, dict[int, int]]] = []
-    if left:
-        lengths = np.array(sorted(left))
-        for counts, amount in sorted(configuration_program(lengths, np.array([left[x] for x in lengths]), capacity, rounds), key=lambda c: -c[1]):
-            pattern = {int(lengths[i]): int(counts[i]) for i in np.flatnonzero(counts)}
-            times = min(int(amount), *(left[x] // n for x, n in pattern.items()))
-            if times:
-                plan.append((times, pattern))
-                for x, n in pattern.items():
-                    left[x] -= times * n
-    return _best_fit(plan, left, capacity)
+class Supply:
+    """The pieces that are left of each length, handed out for configurations of rounded sizes."""
+
+    def __init__(self, left: dict[int, int], unit: int, capacity: int):
+        self.left, self.unit, self.capacity = left, unit, capacity
+        self.lengths = sorted(left)
+
+    def demand(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes in units, and how many pieces there are of each."""
+        lengths, left = (np.array([*x], np.int64) for x in (self.left, self.left.values()))
+        sizes, place = np.unique(-(-lengths[left > 0] // self.unit), return_inverse=True)
+        return sizes, np.bincount(place, left[left > 0], len(sizes)).astype(np.int64)
+
+    def _longest(self, most: int, above: int, taken: dict[int, int]) -> Iterator[int]:
+        """Lengths up to ``most`` and over ``above`` of which a piece is left, longest first."""
+        at = bisect_right(self.lengths, most) - 1
+        while at >= 0 and self.lengths[at] > above:
+            if self.left[self.lengths[at]] > taken.get(self.lengths[at], 0):
+                yield self.lengths[at]
+            at -= 1
+
+    def take(self, times: int, slots: list[int]) -> Iterator[tuple[int, dict[int, int]]]:
+        """Up to ``times`` configurations as patterns of lengths; ``slots`` lists their sizes, greatest first.
+
+        Rounded sizes leave some room. So the last two pieces are chosen together to fill the
+        sequence, or else the last one is the longest that fits.
+        """
+        while times:
+            pattern: dict[int, int] = {}
+            room = self.capacity
+            for i, size in enumerate(slots):
+                above = (size - 1) * self.unit
+                fitting = self._longest(room if i == len(slots) - 1 else size * self.unit, above, pattern)
+                length = first = next(fitting, None)
+                if first is None:
+                    return  # other configurations have taken the pieces of this size
+                if i == len(slots) - 2:
+                    length = next((x for x in chain([first], fitting) if self.left.get(room - x, 0) > pattern.get(room - x, 0) + (room == 2 * x)), first)
+                pattern[length] = pattern.get(length, 0) + 1
+                room -= length
+            each = min(times, *(self.left[x] // n for x, n in pattern.items()))
+            for length, n in pattern.items():
+                self.left[length] -= each * n
+                if not self.left[length]:
+                    del self.lengths[bisect_left(self.lengths, length)]
+            times -= each
+            yield each, pattern
+
+
+def rounded_program(supply: Supply) -> Iterator[tuple[int, dict[int, int]]]:
+    """Patterns from whole numbers of configurations: each solution is rounded, and what is left is solved again.
+
+    Amounts are rounded down; where that leaves nothing, each configuration is taken once.
+    """
+    while supply.lengths:
+        sizes, demand = supply.demand()
+        solved = sorted(configuration_program(sizes, demand, supply.capacity // supply.unit), key=lambda c: -c[1])
+        down = any(amount >= 1 for _, amount in solved)
+        for counts, amount in solved:
+            yield from supply.take(int(amount) if down else 1, np.repeat(sizes, counts)[::-1].tolist())
+
+
+def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> tuple[list[tuple[int, dict[int, int]]], int]:
+    """Patterns ``(how many sequences, {length: pieces in each})`` that hold exactly the histogram's pieces, and how many tokens the program has placed."""
+    left = {length: n for length, n in sorted(histogram.items()) if n}
+    filling = FILLING * sum(x * n for x, n in left.items())
+    small = {}
+    for length, n in left.items():
+        filling -= length * n
+        if filling < 0:
+            break
+        small[length] = n
+    large = {x: n for x, n in left.items() if x not in small}
+    plan = list(rounded_program(Supply(large, max(1, -(-capacity // UNITS)), capacity)))
+    placed = sum(times * sum(x * n for x, n in pattern.items()) for times, pattern in plan)
+    return _best_fit(plan, small, capacity), placed
 
 
 def _best_fit(plan: list[tuple[int, dict[int, int]]], left: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """Add the pieces that are left, largest first, each to the fullest sequence with room for it."""
     by_room: dict[int, list[tuple[int, dict[int, int]]]] = {}
+    rooms: list[int] = []
+
+    def put(room: int, times: int, pattern: dict[int, int]) -> None:
+        if room not in by_room:
+            by_room[room] = []
+            insort(rooms, room)
+        by_room[room].append((times, pattern))
+
     for times, pattern in plan:
-        by_room.setdefault(capacity - sum(x * n for x, n in pattern.items()), []).append((times, pattern))
+        put(capacity - sum(x * n for x, n in pattern.items()), times, pattern)
     for length in sorted(left, reverse=True):
         pending = left[length]
         while pending:
-            room = min((r for r in by_room if r >= length), default=None)
-            times, pattern = by_room[room].pop() if room is not None else (pending, {})
-            if room is not None and not by_room[room]:
-                del by_room[room]
-            room = capacity if room is None else room
+            at = bisect_left(rooms, length)
+            room = rooms[at] if at < len(rooms) else capacity
+            times, pattern = by_room[room].pop() if at < len(rooms) else (pending, {})
+            if at < len(rooms) and not by_room[room]:
+                del by_room[room], rooms[at]
             each = min(room // length, pending)
             filled = min(times, pending // each)
-            by_room.setdefault(room - each * length, []).append((filled, pattern | {length: pattern.get(length, 0) + each}))
+            put(room - each * length, filled, pattern | {length: pattern.get(length, 0) + each})
             pending -= filled * each
             if times > filled and pattern:
-                by_room.setdefault(room, []).append((times - filled, pattern))
+                put(room, times - filled, pattern)
     return [p for patterns in by_room.values() for p in patterns]
 
 
@@ -238,7 +324,7 @@ def place(parts: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = {int(r["length"]): int(r["n"]) for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     first: list[tuple[int, int, int, int, int]] = []  # length, first rank, first sequence, pieces in each, offset
     rank, sequence = dict.fromkeys(histogram, 0), 0
-    for times, pattern in packing_plan(histogram, capacity):
+    for times, pattern in packing_plan(histogram, capacity)[0]:
         offset = 0
         for length, each in pattern.items():
             first.append((length, rank[length], sequence, each, offset))
