@@ -65,8 +65,8 @@ class Words:
         return mixed[whole], self.of[:n][whole]
 
 
-def item_shingles(items: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(item, shingle_words, shingles)``: the distinct shingle hashes of each item, smallest first."""
+def item_shingles(items: DataFrame, size: int = SHINGLE_WORDS, fewest: int = 1) -> DataFrame:
+    """``(item, shingle_words, shingles)``: the distinct shingle hashes of each item of at least ``fewest`` words, smallest first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +74,7 @@ def item_shingles(items: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = Words([text])
                 length = min(size, int(words.sizes[0]))
-                if length:
+                if length and words.sizes[0] >= fewest:
                     rows.append((item, length, np.unique(words.shingles(length)[0]).view(np.int64)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.list_(pa.int64())), strict=True)], ["item", "shingle_words", "shingles"])
@@ -136,10 +136,10 @@ class Index:
                     yield text_number, item_number, n / int(self.sizes[item_number])
 
 
-def contained_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block: int = BLOCK_SHINGLES) -> DataFrame:
-    """``(doc_id, item_id, containment)`` for every item that a document contains."""
+def contained_items(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block: int = BLOCK_SHINGLES, fewest: int = 1) -> DataFrame:
+    """``(doc_id, item_id, containment)`` for every item of at least ``fewest`` words that a document contains."""
     result = "doc_id long, item_id long, containment double"
-    known = stored(item_shingles(items, size), "benchmark-shingles")
+    known = stored(item_shingles(items, size, fewest), "benchmark-shingles")
     total = known.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = -(-total // block)
     found = docs.sparkSession.createDataFrame([], result)
@@ -165,10 +165,14 @@ def _search(docs: DataFrame, index: Index, result: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.lower("text").cast("binary").alias("text")).mapInArrow(run, result)
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with their own columns."""
-    found = stored(contained_items(docs, items), "benchmark-hits").select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+def without_benchmark(docs: DataFrame, items: DataFrame, fewest: int = 1) -> DataFrame:
+    """The documents that contain no benchmark item of at least ``fewest`` words, with their own columns.
+
+    Texts are told apart by their hashes, so null and shared ids neither save a leaking text nor cost a clean one.
+    """
+    found = contained_items(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items, fewest=fewest)
+    leaking = stored(found, "benchmark-hits").select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(leaking, F.xxhash64(docs["text"]) == leaking["_found"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

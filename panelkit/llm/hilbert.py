@@ -109,8 +109,12 @@ def along_curve(table: DataFrame, dimensions: Sequence[str], key: str, bits: int
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write the rows' own columns, one subfolder per shard, in slot order within each file."""
-    placed.select("doc.*", "shard").write.partitionBy("shard").parquet(folder)
+    """Write the rows' own columns, one subfolder per shard and each file in curve order.
+
+    A filter on any of the dimensions then skips the files, and parts of files, that lie elsewhere on the curve.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.select("doc.*", "shard").write.partitionBy("shard").parquet(folder)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

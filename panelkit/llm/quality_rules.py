@@ -4,8 +4,9 @@ Fixed cutoffs ("at most 10 % symbols") suit one source and ruin the next. Here
 every document is measured once, the measures of each (language, source) group
 are summed up in KLL quantile sketches, and a document is rejected when one of
 its measures lies far outside the middle half of its own group. The sketches
-merge, so the same pass also serves languages and the whole corpus, which
-stand in for groups with too few documents.
+merge, so the same pass also serves languages and the whole corpus. A group's quantiles
+are blended with those of its language, and these with the corpus's, by the number of documents: a large
+source is judged by its own form, a small one mostly by its language.
 
 All steps are SQL functions. The texts are read once; what is shuffled and
 joined are the sketches and a few numbers per document.
@@ -28,8 +29,8 @@ from panelkit.session import table_path
 SPACES = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Documents that a group needs for limits of its own.
-MIN_GROUP = 200
+#: With so many documents, a group's quantiles and those of its language count alike.
+HALF_OWN = 200
 #: A limit lies this many half-spreads (median to quartile) from the median.
 REACH = 8.0
 #: The judged ratios: (name, expression over the counts, least half-spread, also limited from below).
@@ -87,8 +88,12 @@ def group_limits(measured: DataFrame) -> DataFrame:
     wide = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(overall))  # one row
 
     def limits(name: str, spread: float, both: bool) -> list[Column]:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).when(F.col("n_wide") >= MIN_GROUP, F.col(f"{name}_wide")).otherwise(F.col(f"{name}_all"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        def quantile(q: float) -> Column:
+            own, language, corpus = (F.kll_sketch_get_quantile_double(F.col(f"{name}{part}"), F.lit(q)) for part in ("", "_wide", "_all"))
+            language = (F.col("n_wide") * language + HALF_OWN * corpus) / (F.col("n_wide") + HALF_OWN)
+            return (F.col("n") * own + HALF_OWN * language) / (F.col("n") + HALF_OWN)
+
+        low, mid, high = map(quantile, (0.25, 0.5, 0.75))
         least = mid - REACH * F.greatest(mid - low, F.lit(spread)) if both else F.lit(float("-inf"))
         return [least.alias(f"{name}_min"), (mid + REACH * F.greatest(high - mid, F.lit(spread))).alias(f"{name}_max")]
 
