@@ -1,12 +1,13 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-The model predicts a word from the ending of the word before it. Every such context is a
+The model predicts a word from the word before it. Every such context is a
 restaurant: the times a word followed the context are its customers, seated at tables by the
 Chinese-restaurant process. Contexts with the same last letters share a parent restaurant, whose
 customers are their tables, and all parents share the root, whose own base
 stands for words never seen. Gibbs sweeps seat every word's customers anew, and
 a text's probability averages the predictions of the states after the first sweeps.
-There is a fixed number of restaurants, while their menus grow with the corpus.
+Words are led to restaurants by a hash. Their number is fixed, so rare words of a large corpus share
+some, while the menus grow with the corpus.
 
 How it runs: tasks turn their documents into chunks of a few million tokens, count
 each chunk's distinct (context, word) cells, and send only these to the word's
@@ -40,14 +41,14 @@ from pyspark.sql import functions as F
 from panelkit.llm.storage import new_folder, stored
 from panelkit.session import table_path
 
-#: Parent contexts (last two bytes of a word) and contexts (last four) of each.
-PARENTS, CHILDREN = 256, 32
+#: Parent contexts (by the last two bytes of a word) and contexts (by the whole word) of each.
+PARENTS, CHILDREN = 256, 1024
 CONTEXTS = PARENTS * CHILDREN
 CHUNK_TOKENS = 4_000_000
 SWEEPS = 3
 #: Sweeps whose states are not yet averaged.
 WARM_UP = 1
-CONCENTRATION = 1.0
+CONCENTRATION = 5.0
 #: From this number on, customers sit down in groups of a sixteenth of those already seated.
 ONE_BY_ONE = 64
 FOLDS, HELD_OUT = 5, 1
@@ -77,7 +78,7 @@ def is_held_out(doc_id: int | None) -> bool:
 
 
 def _context(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % PARENTS * CHILDREN + zlib.crc32(word[-4:]) % CHILDREN
+    return zlib.crc32(word[-2:]) % PARENTS * CHILDREN + zlib.crc32(word) % CHILDREN
 
 
 def chunks(docs: DataFrame, buckets: int, size: int = CHUNK_TOKENS) -> DataFrame:
@@ -102,7 +103,7 @@ def chunks(docs: DataFrame, buckets: int, size: int = CHUNK_TOKENS) -> DataFrame
         for b in np.flatnonzero(np.diff(cuts)):
             own = slice(edges[b], edges[b + 1])
             per_word = np.bincount(word[own] - cuts[b], minlength=cuts[b + 1] - cuts[b])
-            rows.append((number, int(b), None, None, None, _pack(hashes[order[cuts[b] : cuts[b + 1]]], "<u8"), _pack(per_word, "<u4"), _pack(of[own], "<u2"), _pack(counts[own], "<u4")))
+            rows.append((number, int(b), None, None, None, _pack(hashes[order[cuts[b] : cuts[b + 1]]], "<u8"), _pack(per_word, "<u4"), _pack(of[own], "<u4"), _pack(counts[own], "<u4")))
         types = [pa.int64(), pa.int32(), *[pa.binary()] * 7]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], [f.split()[0] for f in _FIELDS.split(", ")])
 
@@ -174,7 +175,7 @@ class Bucket:
         self.words, which = np.unique(np.concatenate(words), return_inverse=True)
         self.keys, start = [], 0
         for r, w in zip(rows, words, strict=True):
-            self.keys.append(np.repeat(which[start : start + len(w)], _unpack(r["cells"], "<u4")) * CONTEXTS + _unpack(r["contexts"], "<u2"))
+            self.keys.append(np.repeat(which[start : start + len(w)], _unpack(r["cells"], "<u4")) * CONTEXTS + _unpack(r["contexts"], "<u4"))
             start += len(w)
         counts = np.concatenate([_unpack(r["counts"], "<u4") for r in rows])
         self.cells, place = np.unique(np.concatenate(self.keys), return_inverse=True)
@@ -293,7 +294,7 @@ def _merge(table: pa.Table) -> pa.Table:
     b = Bucket(table.to_pylist(), 0)
     kept = b.counts > 0
     words, per_word = np.unique(b.word[kept], return_counts=True)
-    row = (0, table.column("bucket")[0].as_py(), _pack(b.words[words], "<u8"), _pack(per_word, "<u4"), _pack(b.context[kept], "<u2"), _pack(b.counts[kept], "<u4"))
+    row = (0, table.column("bucket")[0].as_py(), _pack(b.words[words], "<u8"), _pack(per_word, "<u4"), _pack(b.context[kept], "<u4"), _pack(b.counts[kept], "<u4"))
     types = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
     return pa.table([pa.array([v], t) for v, t in zip(row, types, strict=True)], [f.split()[0] for f in _CELLS.split(", ")])
 
