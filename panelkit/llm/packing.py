@@ -27,7 +27,8 @@ import unicodedata
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ class WordEncoder:
         self.known.update([(w, stems[s] if len(s) == len(w) else stems[s] + others[w[len(s) :]]) for w, s in plain])
 
     def _learn_stems(self, stems: list[str]) -> None:
-        groups = [stems[i : i + 256] for i in range(0, len(stems), 256)]
+        groups = [stems[i : i + 64] for i in range(0, len(stems), 64)]
         for group, encoding in zip(groups, self.for_letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(encoding.ids, "<u4")
             data, start = ids.tobytes(), 0
@@ -102,29 +103,25 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        for start in range(0, len(texts), 512):
-            part = [t or "" for t in texts[start : start + 512]]
+        for start in range(0, len(texts), 64):
+            part = [t or "" for t in texts[start : start + 64]]
             # Texts with composed signs, or letters whose lower case depends on their place, keep to the full rules.
             split = [t.lower().replace("\n", " ").split(" ") if t.isascii() or (unicodedata.is_normalized("NFC", t) and not CONTEXTUAL.search(t)) else None for t in part]
-            found = [self._joined(words) for words in split]
-            unknown = set().union(*[words for words, data in zip(split, found, strict=True) if words and data is None]).difference(self.known)
-            if unknown and len(self.known) + len(unknown) > KNOWN_WORDS:
-                self.known, self.stems = {}, {}
-                unknown = set().union(*[words for words, data in zip(split, found, strict=True) if words and data is None])
+            found = [list(map(self.known.get, words or ())) for words in split]
+            # Empty ids stand for empty words, which cost nothing to learn again.
+            unknown = set().union(*[compress(words, map(not_, ids)) for words, ids in zip(split, found, strict=True) if None in ids])
             if unknown:
+                if len(self.known) + len(unknown) > KNOWN_WORDS:
+                    self.known, self.stems = {}, {}
                 self._learn(unknown)
-            for text, words, data in zip(part, split, found, strict=True):
+            for text, words, ids in zip(part, split, found, strict=True):
                 if words is None:
                     yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-                else:
-                    yield self._joined(words) if data is None else data
-
-    def _joined(self, words: list[str] | None) -> bytes | None:
-        """The ids of the words in a row; None if one of them isn't known."""
-        try:
-            return None if words is None else b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return None
+                    continue
+                if None in ids:
+                    for at in [i for i, x in enumerate(ids) if x is None]:
+                        ids[at] = self.known[words[at]]
+                yield b"".join(ids)
 
 
 def encoder(path: str) -> WordEncoder:

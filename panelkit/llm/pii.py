@@ -1,7 +1,7 @@
 """Replaces personal data by keyed surrogates of the same kind and form.
 
-Detected are e-mail addresses, telephone, card and account numbers, IPv4 addresses,
-secrets in assignments, and names after a form of address. Every entity has a canonical form
+Detected are e-mail addresses, telephone, card, bank account and social security numbers, IP addresses,
+secrets in assignments, access keys with a known beginning, and names after a form of address. Every entity has a canonical form
 (digits only, lower case), so its mentions share one surrogate in the whole corpus, however each is
 written. Given and family names are entities of their own: once a form of address has told a name, each
 of its parts is replaced wherever it stands in the document, so "Mr. John Smith", "Mr. Smith" and "Smith" stay one person. The surrogate is drawn by a keyed hash, keeps the kind's structure (a card number's
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -34,11 +35,13 @@ from pyspark.sql import types as T
 from panelkit.llm.storage import stored
 from panelkit.session import table_path
 
-#: Forms of address, with the gender they tell.
-TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Госпожа": "f"}
+#: Forms of address, with the gender they tell (n: none).
+TITLES = {"Dr": "n", "Prof": "n", "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Госпожа": "f"}
 FIRST_NAMES = {
     ("latin", "m"): ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leon", "Martin", "Oscar"),
     ("latin", "f"): ("Alice", "Bella", "Clara", "Diana", "Emma", "Flora", "Greta", "Irene", "Julia", "Laura", "Maria", "Nora"),
+    ("latin", "n"): ("Alex", "Andrea", "Charlie", "Chris", "Kim", "Luca", "Noel", "Robin", "Sam", "Toni"),
+    ("cyrillic", "n"): ("Валя", "Женя", "Саша", "Слава", "Шура"),
     ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Лев", "Максим", "Олег"),
     ("cyrillic", "f"): ("Алина", "Вера", "Дарья", "Елена", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Софья"),
 }
@@ -57,19 +60,30 @@ PHONES = (
     # An area code that begins with 0; nine digits at least, and no date.
     r"(?!\d\d[ /-]\d\d[ /-]\d{4}(?!\d))(?=\(?0(?:[ ()/-]{0,3}\d){8})\(?0\d{1,4}\)?(?: ?[/-] ?| )\d{2,8}(?:[ -]\d{2,4}){0,3}",
 )
+#: Country calling codes: those of one and two digits; all others have three.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: How access keys of widely used services begin.
+KEY_SIGNS = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "sk-", "xoxb-", "xoxp-")
+#: A word; a capital letter and an apostrophe may begin it.
+NAME = r"(?:[^\W\d_a-zа-я]['’])?[^\W\d_]+"
+CAPITALISED = r"[^\W\d_a-zа-я](?:['’][^\W\d_])?[^\W\d_]+"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b)\W{1,12}(?P<secret_value>[A-Za-z0-9_/+-]{12,})",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
+    "ipv6": r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){2,7}(?::?[0-9A-Fa-f]{1,4}){1,6}(?![\w:])",
+    "key": rf"(?<![\w-])(?:{'|'.join(KEY_SIGNS)})[A-Za-z0-9_-]{{16,}}",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "phone": rf"(?<![\w.,/-])(?=[+(\d])(?:{'|'.join(PHONES)})(?!\w)|(?<!\w)(?=\+)(?:{'|'.join(PHONES[:2])})(?!\w)",
-    "name": rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<full_name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    "name": rf"\b(?P<title>{'|'.join(TITLES)})\.? (?P<full_name>{CAPITALISED}(?: {CAPITALISED})?)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these holds no entity: signs, words in any case, forms of address, or digits in this form.
-SIGNS, SECRET_WORDS = ("@", "+"), ("token", "secret", "passw", "key")
-DIGITS = r"\p{Nd}(?:\p{Nd}{3}|\.\p{Nd}{1,3}\.\p{Nd}|[ ()/-]{1,3}\p{Nd}{2,3}[ -]\p{Nd}{2})"
-WORD = re.compile(r"[^\W\d_]+")
+SIGNS, SECRET_WORDS = ("@", "+", "::", *KEY_SIGNS), ("token", "secret", "passw", "key")
+DIGITS = r"\p{Nd}(?:\p{Nd}{3}|\.\p{Nd}{1,3}\.\p{Nd}|[ ()/-]{1,3}\p{Nd}{2,3}[ -]\p{Nd}{2})|(?:[0-9A-Fa-f]{1,4}:){7}"
+WORD = re.compile(NAME)
 Found = tuple[int, int, str, str]
 
 
@@ -84,9 +98,16 @@ def detect(text: str | None) -> Iterator[Found]:
             continue
         start, end = m.span("secret_value" if kind == "secret" else kind)
         value = text[start:end]
-        if kind in ("card", "phone"):
-            digits = re.sub(r"\D", "", value)
+        if kind in ("card", "phone", "ssn"):
+            digits = "".join(str(int(c)) for c in value if c.isdecimal())
             value = "1" + digits if kind == "phone" and len(digits) == 10 and re.fullmatch(NORTH_AMERICAN, value) else digits
+        elif kind == "iban":
+            value = value.replace(" ", "")
+        elif kind == "ipv6":
+            try:
+                value = ipaddress.IPv6Address(value).exploded
+            except ValueError:
+                continue  # a time of day, for example
         elif kind == "email":
             value = value.lower()
         found.append((start, end, kind, value))
@@ -121,6 +142,11 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def iban_rest(account: str) -> int:
+    """1 for a valid international bank account number."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """The keyed replacement of a canonical form, itself canonical."""
     seed = int.from_bytes(hmac.new(key, f"{kind}\0{attempt}\0{entity}".encode(), hashlib.sha512).digest(), "big")
@@ -128,8 +154,23 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
         body = entity[0] + _digits(seed, len(entity) - 2)
         return body + str((10 - luhn_sum(body + "0") + luhn_sum(entity)) % 10)
     if kind == "phone":
-        own = min(len(entity) - 1, 10)  # the country code stays
-        return entity[:-own] + _digits(seed, own)
+        code = CALLING_CODE.match(entity).group() if entity[0] != "0" else "0"  # the country code or trunk prefix stays
+        own = _digits(seed, len(entity) - len(code))
+        if code == "1" and len(own) == 10:  # neither area nor exchange begins with 0 or 1
+            own = f"{2 + int(own[0]) % 8}{own[1:3]}{2 + int(own[3]) % 8}{own[4:]}"
+        return code + own
+    if kind == "ssn":
+        return f"{1 + seed % 665:03}{1 + (seed >> 16) % 99:02}{1 + (seed >> 32) % 9999:04}"
+    if kind == "ipv6":  # within the range for documentation
+        return ipaddress.IPv6Address((0x20010DB8 << 96) + seed % 2**96).exploded
+    if kind == "iban":
+        draws = hashlib.shake_256(seed.to_bytes(64, "big")).digest(len(entity))
+        body = "".join(_like(c, d) for c, d in zip(entity[4:], draws, strict=False))
+        return f"{entity[:2]}{98 - iban_rest(entity[:2] + '00' + body):02}{body}"
+    if kind == "key":
+        kept = next(s for s in KEY_SIGNS if entity.startswith(s))
+        draws = hashlib.shake_256(seed.to_bytes(64, "big")).digest(len(entity))
+        return kept + "".join(map(_like, entity[len(kept) :], draws))
     if kind == "ip":
         return ".".join(str(1 + (seed >> 16 * i) % 254) for i in range(4))
     if kind == "secret":
@@ -156,9 +197,14 @@ def _like(sign: str, draw: int) -> str:
 
 def in_format(kind: str, mention: str, replacement: str) -> str:
     """Lay a canonical surrogate into the format of a mention."""
-    if kind in ("card", "phone"):
-        digits = iter(replacement[-sum(c.isdigit() for c in mention) :])  # a mention may leave out the country code
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind in ("card", "phone", "ssn"):
+        digits = iter(replacement[-sum(c.isdecimal() for c in mention) :])  # a mention may leave out the country code
+        return "".join(chr(ord(c) - int(c) + int(next(digits))) if c.isdecimal() else c for c in mention)  # in the mention's own script
+    if kind == "iban":
+        signs = iter(replacement)
+        return "".join(c if c == " " else next(signs) for c in mention)
+    if kind == "ipv6":
+        return ipaddress.IPv6Address(replacement).compressed
     if kind in ("given", "family"):
         replacement = replacement.split(":")[-1].capitalize()
     return replacement.upper() if kind in ("email", "given", "family") and mention.isupper() else replacement
