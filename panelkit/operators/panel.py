@@ -64,7 +64,7 @@ def quarantined(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("location").isNull() | F.col("date").isNull())
 
 
-def build_panel(reports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def build_panel(reports: DataFrame, columns: Sequence[str] | None = None, parts: Sequence[str] = ()) -> DataFrame:
     """One current row per (location, date): the latest delivery wins.
 
     Two physical forms give the same rows:
@@ -81,22 +81,26 @@ def build_panel(reports: DataFrame, columns: Sequence[str] | None = None) -> Dat
     values take the per-column hash form, any text value (continent,
     iso_code) the struct form, which measured 25-35% faster then.
 
+    ``parts`` names columns that follow from the key, like the month. They come first in the
+    grouping and in the result, so a feed already dealt out by them and the key isn't shuffled or sorted again.
+
     Rows that share a row_id are copies, so (reported_at, row_id) identifies
     a delivery and every column comes from the same winning row.
     """
     names = [c for c in (columns if columns is not None else REPORT_NAMES) if c not in KEY]
+    keys = [*parts, *KEY]
     base = keyed(reports)
     types = dict(reports.dtypes)
     per_column = columns is None or all(types[c] in ("double", "bigint", "int", "date", "timestamp") for c in names)
     if per_column:
         ordered = base.withColumn("_delivery", delivery_order())
-        latest = ordered.groupBy(*KEY).agg(*[F.max_by(c, "_delivery").alias(c) for c in names])
+        latest = ordered.groupBy(*keys).agg(*[F.max_by(c, "_delivery").alias(c) for c in names])
     else:
-        latest = base.groupBy(*KEY).agg(F.max_by(F.struct(*names), F.struct(*ORDER)).alias("_row")).select(
-            *KEY, *[F.col("_row")[c].alias(c) for c in names]
+        latest = base.groupBy(*keys).agg(F.max_by(F.struct(*names), F.struct(*ORDER)).alias("_row")).select(
+            *keys, *[F.col("_row")[c].alias(c) for c in names]
         )
     doubles = set(DOUBLE_REPORT_COLUMNS)
-    out = [c for c in REPORT_NAMES if c in KEY or c in names] + [c for c in names if c not in REPORT_NAMES]
+    out = [*parts] + [c for c in REPORT_NAMES if c in KEY or c in names] + [c for c in names if c not in REPORT_NAMES]
     return latest.select(*[nan_to_null(c) if c in doubles else F.col(c) for c in out])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.calendar import as_date
-from panelkit.operators.panel import build_panel, quarantined
+from panelkit.operators.panel import KEY, build_panel, keyed, quarantined
 from panelkit.plans.common import MONTH, PANEL_SQL, PSEUDO_SQL, TOP_N, YEAR
 from panelkit.plans.daily import month_ranking
 from panelkit.session import shared_dir, table_path
@@ -49,11 +49,12 @@ def store_panel(reports: DataFrame, panel_dir: str, quarantine_dir: str, mark: s
     quarantine table under the same version name. ``mark`` tells which feed the version was made from.
     """
     version = new_version(mark)
-    panel = build_panel(reports, columns=REPORT_NAMES).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-    # Rebalance by month before the write: adaptive execution then splits
-    # large months and merges small ones, so each task writes a few
-    # well-sized files of one month instead of a sliver of every month.
-    panel = panel.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "location", "date")
+    # One shuffle and one sort of the full rows serve both the choice of the latest delivery and the files: a task
+    # gets a range of places within a month, so it writes a few well-sized files. The date splits places that are
+    # delivered very often.
+    order = ["year", "month", *KEY]
+    dealt = keyed(reports).withColumn("year", F.year("date")).withColumn("month", F.month("date")).repartitionByRange(*order)
+    panel = build_panel(dealt, REPORT_NAMES, ["year", "month"]).sortWithinPartitions(*order)
     publish_snapshot(quarantined(reports), quarantine_dir, version=version)
     return publish_snapshot(panel, panel_dir, ("year", "month"), version, PANEL_FORM)
 

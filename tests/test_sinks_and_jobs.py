@@ -108,3 +108,12 @@ def test_the_stored_panel_is_rebuilt_only_for_a_changed_feed(spark, data_root, t
     reports.limit(3).write.mode("append").parquet(str(tables / "daily_reports.parquet"))
     second = jobs.current_panel(spark, str(tables))
     assert second != first and jobs.current_panel(spark, str(tables)) == second
+
+
+def test_the_stored_panel_takes_one_shuffle_and_one_sort_of_the_full_rows(spark, data_root, tmp_path, monkeypatch):
+    written = {}
+    monkeypatch.setattr(jobs, "publish_snapshot", lambda df, root, *_, **__: written.update({root: df}))
+    jobs.store_panel(reports_in(spark, f"{data_root}/sf0.001"), "panel", "quarantine")
+    plan = written["panel"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("- Sort ") == 1
+    assert written["panel"].count() == jobs.build_panel(reports_in(spark, f"{data_root}/sf0.001")).count()
