@@ -18,7 +18,7 @@ from panelkit.operators.panel import KEY, build_panel, keyed, quarantined
 from panelkit.plans.common import MONTH, PANEL_SQL, PSEUDO_SQL, TOP_N, YEAR
 from panelkit.plans.daily import month_ranking
 from panelkit.session import shared_dir, table_path
-from panelkit.sources.csv_files import read_reports_csv, unreadable_fields
+from panelkit.sources.csv_files import parse_csv, unreadable_fields
 from panelkit.sources.readers import reports_in
 from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
 from panelkit.sources.sinks import current_snapshot_path, files_mark, new_version, publish_snapshot, read_result_csv, version_with_mark, write_result_csv
@@ -64,9 +64,13 @@ def store_panel_from_csv(spark: SparkSession, csv_dir: str, panel_dir: str, quar
 
     A field that can't be read as its column's type counts as null, so a row with an unreadable date is set
     aside. The rejects table keeps each such field with its text, its row's id and place, and its file.
+
+    The files are parsed once, into a table under the shared folder from which all three results are made.
     """
-    panel = store_panel(read_reports_csv(spark, csv_dir), panel_dir, quarantine_dir)
-    rejects = unreadable_fields(spark, csv_dir, REPORTS_SCHEMA, ["row_id", "location"])
+    parsed = parse_csv(spark, csv_dir, REPORTS_SCHEMA)
+    parsed = spark.read.schema(parsed.schema).parquet(publish_snapshot(parsed, f"{shared_dir(spark)}/panelkit/tables/parsed_reports"))
+    panel = store_panel(parsed.select(*REPORT_NAMES), panel_dir, quarantine_dir)
+    rejects = unreadable_fields(parsed, ["row_id", "location"])
     return panel, publish_snapshot(rejects, rejects_dir, version=panel.rpartition("/")[2])
 
 

@@ -15,6 +15,7 @@ import csv
 import re
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,11 @@ def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     return {tuple(next(csv.reader([r["header"].removeprefix("\ufeff")]), [])): sorted(map(unquote, r["files"])) for r in found}
 
 
-def _parsed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows under ``path`` with the columns of ``schema``, ``_file``, and ``_unreadable``: the fields that don't fit their types."""
+def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows under ``path`` with the columns of ``schema``, ``_file``, and ``_unreadable``: the fields that don't fit their types.
+
+    ``_unreadable`` is null for most rows; else it has an entry for each typed column, null where the field fits.
+    """
     parts = [_read(spark, files, header, schema) for header, files in headers(spark, path).items()]
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], T.StructType([*schema, T.StructField("_file", T.StringType()), T.StructField("_unreadable", _UNREADABLE)]))
 
@@ -55,31 +59,27 @@ def _read(spark: SparkSession, files: list[str], header: tuple[str, ...], schema
     text = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
     rows = spark.read.schema(text).options(**FORM, header=True).csv(files)
     places = {header_key(h): i for i, h in reversed([*enumerate(header)])}
-    typed, unreadable = [], []
-    for field in schema.fields:
-        at = places.get(header_key(field.name))
-        value = F.lit(None).cast("string") if at is None else F.when(F.col(f"c{at}") == _EMPTY, "").otherwise(F.col(f"c{at}"))
-        if isinstance(field.dataType, T.StringType):
-            typed.append(value.alias(field.name))
-            continue
-        typed.append(value.try_cast(field.dataType).alias(field.name))
-        if at is not None:
-            unreadable.append(F.when(value.isNotNull() & value.try_cast(field.dataType).isNull(), F.struct(F.lit(header[at].strip()).alias("field"), value.alias("text"))))
-    found = F.array_compact(F.array(*unreadable)) if unreadable else F.array()
-    return rows.select(*typed, F.col("_metadata.file_path").alias("_file"), found.cast(_UNREADABLE).alias("_unreadable"))
+    found = {f.name: places[header_key(f.name)] for f in schema.fields if header_key(f.name) in places}
+    # Step by step, so that each field is converted once for both the table and the list of unreadable fields.
+    texts = rows.select(*[F.when(F.col(f"c{at}") == _EMPTY, "").otherwise(F.col(f"c{at}")).alias(f"_{name}") for name, at in found.items()], F.col("_metadata.file_path").alias("_file"))
+    typed = texts.select("*", *[(F.col(f"_{f.name}") if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    misfits = {f.name: F.col(f"_{f.name}").isNotNull() & F.col(f.name).isNull() for f in schema.fields if f.name in found and not isinstance(f.dataType, T.StringType)}
+    fields = [F.when(misfit, F.struct(F.lit(header[found[name]].strip()).alias("field"), F.col(f"_{name}").alias("text"))) for name, misfit in misfits.items()]
+    unreadable = F.when(reduce(or_, misfits.values()), F.array(*fields)) if fields else F.lit(None)
+    return typed.select(*schema.names, "_file", unreadable.cast(_UNREADABLE).alias("_unreadable"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All CSV files under ``path`` with the columns of ``schema``; a column that a file lacks, or a field that can't be read, is null."""
-    return _parsed(spark, path, schema).select(*schema.names)
+    return parse_csv(spark, path, schema).select(*schema.names)
 
 
-def unreadable_fields(spark: SparkSession, path: str, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
-    """``(*keep, field, text, file)``: every field that can't be read as its column's type, under its header, with the row's ``keep`` columns.
+def unreadable_fields(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``(*keep, field, text, file)``: every field of ``parse_csv``'s rows that can't be read as its column's type, under its header, with the row's ``keep`` columns.
 
     Repeated rows count once, with the first file that holds them.
     """
-    rows = _parsed(spark, path, schema).select(*keep, F.explode("_unreadable").alias("found"), F.col("_file").alias("file"))
+    rows = parsed.select(*keep, F.explode("_unreadable").alias("found"), F.col("_file").alias("file")).where("found IS NOT NULL")
     return rows.groupBy(*keep, F.col("found.field").alias("field"), F.col("found.text").alias("text")).agg(F.min("file").alias("file"))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from panelkit.operators.panel import build_panel
+from panelkit.plans import jobs
 from panelkit.plans.jobs import read_panel, store_panel_from_csv
 from panelkit.sources.csv_files import headers, read_reports_csv, read_survey_csv, read_yearly_csv
+from panelkit.sources.sinks import publish_snapshot
 from tests.conftest import as_rows
 
 
@@ -58,3 +60,13 @@ def test_headers_of_many_files_take_as_many_jobs_as_those_of_one(spark, tmp_path
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(count)))
 
     assert jobs(1) == jobs(12)
+
+
+def test_loading_parses_the_files_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("row_id,location,date,new_cases\n1,Ba,2021-01-02,many\n2,,2021-01-02,5\n")
+    written = []
+    monkeypatch.setattr(jobs, "publish_snapshot", lambda df, *a, **k: written.append(df) or publish_snapshot(df, *a, **k))
+    jobs.store_panel_from_csv(spark, str(tmp_path / "in"), *(str(tmp_path / t) for t in ("panel", "quarantine", "rejects")))
+    assert sum("FileScan csv" in df._jdf.queryExecution().executedPlan().toString() for df in written) == 1
+    assert sorted(df.count() for df in written) == [1, 1, 1, 2]
