load_reports_csv: look up CSV headers without scanning the files

Symptom: loading CSV reports read every file twice, once only to find its header; files whose equal headers were quoted differently were left out.
Evidence: load_reports_csv on 0.10 GB of deliveries read 8.13 million rows, 1.63 million of them as plain text lines for the headers.
Fix: only the first line of each file is opened and read, several files at a time, and files are grouped by the parsed header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1167 -> 885 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 7.11 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 4619 -> 3862 s, shuffle 16.24 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 67.23 -> 42.84 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 1032 -> 1103 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 7.12 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -1,8 +1,8 @@
 """Headered CSV files as publishers deliver them, bound to the declared schemas by column name.
 
 Files of one folder may order their columns differently and carry unknown ones. Spark binds a
-CSV schema by position, so one pass over the lines finds the headers of all files, and files with
-the same header are then read together. Headers match whatever their case, spaces and
+CSV schema by position, so the first line of each file is looked up, and files with the same
+header are then read together. Headers match whatever their case, spaces and
 punctuation: ``Vaccine importance, Strongly agree (%)`` is ``vaccine_importance__strongly_agree_pct``.
 
 An empty field is null and a quoted empty one is empty text; all other text stays as it is. A field
@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
@@ -27,6 +29,8 @@ from panelkit.sources.schemas import COUNTRIES_SCHEMA, REPORTS_SCHEMA, SURVEY_SC
 #: Stands for quoted empty text while Spark reads, as it would take that for null.
 _EMPTY = "\ue000"
 FORM = {"quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": _EMPTY}
+#: Files whose first line is fetched at the same time, as a distant store takes a while to open each.
+OPEN_FILES = 16
 _UNREADABLE = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("text", T.StringType())]))
 
 
@@ -36,14 +40,32 @@ def header_key(name: str) -> str:
     return f"y{key}" if re.fullmatch(r"\d{4}", key) else key
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file on any storage that Spark reads, unpacked if its name ends like that of a packed one; None if it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
 def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The distinct headers of the CSV files under ``path``, each with its files."""
-    lines = spark.read.option("pathGlobFilter", "*.csv*").text(path)
-    # Ids rise within a task, which reads each file from its start.
-    numbered = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    first = numbered.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    found = first.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    return {tuple(next(csv.reader([r["header"].removeprefix("\ufeff")]), [])): sorted(map(unquote, r["files"])) for r in found}
+    """The distinct headers of the CSV files under ``path``, each with its files.
+
+    Only the start of each file is read, several files at a time; a scan would read all their lines.
+    """
+    files = sorted(map(unquote, spark.read.option("pathGlobFilter", "*.csv*").text(path).inputFiles()))
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        lines = [*pool.map(partial(_first_line, spark), files)]
+    found = defaultdict(list)
+    for file, line in zip(files, lines):
+        if line is not None:
+            found[tuple(next(csv.reader([line.removeprefix("\ufeff")]), []))].append(file)
+    return dict(found)
 
 
 def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

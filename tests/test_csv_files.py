@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 from panelkit.operators.panel import build_panel
 from panelkit.plans import jobs
@@ -62,6 +63,19 @@ def test_headers_of_many_files_take_as_many_jobs_as_those_of_one(spark, tmp_path
     assert jobs(1) == jobs(12)
 
 
+def test_headers_are_found_without_a_scan_of_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_id,location\n1,Ba\n")
+    (tmp_path / "marked.csv").write_text('\ufeff"row_id",location\r\n2,Be\r\n')  # the same header after a byte order mark
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"location,row_id\nBo,3\n"))
+    (tmp_path / "empty.csv").write_text("")
+    spark.sparkContext.setJobGroup("first lines", "headers")
+    found = headers(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("first lines")
+    assert {k: [f.rpartition("/")[2] for f in v] for k, v in found.items()} == {("row_id", "location"): ["a.csv", "marked.csv"], ("location", "row_id"): ["packed.csv.gz"]}
+    assert as_rows([(r["row_id"], r["location"]) for r in read_reports_csv(spark, str(tmp_path)).collect()]) == as_rows([(1, "Ba"), (2, "Be"), (3, "Bo")])
+
+
 def test_loading_parses_the_files_once(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("row_id,location,date,new_cases\n1,Ba,2021-01-02,many\n2,,2021-01-02,5\n")
