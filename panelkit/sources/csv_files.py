@@ -20,7 +20,7 @@ from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,23 +71,32 @@ def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
 def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows under ``path`` with the columns of ``schema``, ``_file``, and ``_unreadable``: the fields that don't fit their types.
 
-    ``_unreadable`` is null for most rows; else it has an entry for each typed column, null where the field fits.
+    ``_unreadable`` is null for rows whose fields all fit.
     """
     parts = [_read(spark, files, header, schema) for header, files in headers(spark, path).items()]
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], T.StructType([*schema, T.StructField("_file", T.StringType()), T.StructField("_unreadable", _UNREADABLE)]))
 
 
+def _text(field: Column) -> Column:
+    return F.when(field == _EMPTY, "").otherwise(field)
+
+
+def _typed(field: Column, kind: T.DataType) -> Column:
+    """The field as its column's type. Only text can be empty; what stands for it is no number or date either."""
+    return _text(field) if isinstance(kind, T.StringType) else field.try_cast(kind)
+
+
 def _read(spark: SparkSession, files: list[str], header: tuple[str, ...], schema: T.StructType) -> DataFrame:
     text = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
     rows = spark.read.schema(text).options(**FORM, header=True).csv(files)
     places = {header_key(h): i for i, h in reversed([*enumerate(header)])}
     found = {f.name: places[header_key(f.name)] for f in schema.fields if header_key(f.name) in places}
     # Step by step, so that each field is converted once for both the table and the list of unreadable fields.
-    texts = rows.select(*[F.when(F.col(f"c{at}") == _EMPTY, "").otherwise(F.col(f"c{at}")).alias(f"_{name}") for name, at in found.items()], F.col("_metadata.file_path").alias("_file"))
-    typed = texts.select("*", *[(F.col(f"_{f.name}") if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    texts = rows.select(*[F.col(f"c{at}").alias(f"_{name}") for name, at in found.items()], F.col("_metadata.file_path").alias("_file"))
+    typed = texts.select("*", *[(_typed(F.col(f"_{f.name}"), f.dataType) if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
     misfits = {f.name: F.col(f"_{f.name}").isNotNull() & F.col(f.name).isNull() for f in schema.fields if f.name in found and not isinstance(f.dataType, T.StringType)}
-    fields = [F.when(misfit, F.struct(F.lit(header[found[name]].strip()).alias("field"), F.col(f"_{name}").alias("text"))) for name, misfit in misfits.items()]
-    unreadable = F.when(reduce(or_, misfits.values()), F.array(*fields)) if fields else F.lit(None)
+    fields = [F.when(misfit, F.struct(F.lit(header[found[name]].strip()).alias("field"), _text(F.col(f"_{name}")).alias("text"))) for name, misfit in misfits.items()]
+    unreadable = F.when(reduce(or_, misfits.values()), F.array_compact(F.array(*fields))) if fields else F.lit(None)
     return typed.select(*schema.names, "_file", unreadable.cast(_UNREADABLE).alias("_unreadable"))
 
 
@@ -101,7 +110,7 @@ def unreadable_fields(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Repeated rows count once, with the first file that holds them.
     """
-    rows = parsed.select(*keep, F.explode("_unreadable").alias("found"), F.col("_file").alias("file")).where("found IS NOT NULL")
+    rows = parsed.select(*keep, F.explode("_unreadable").alias("found"), F.col("_file").alias("file"))
     return rows.groupBy(*keep, F.col("found.field").alias("field"), F.col("found.text").alias("text")).agg(F.min("file").alias("file"))
 
 

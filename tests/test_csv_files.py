@@ -8,7 +8,8 @@ import gzip
 from panelkit.operators.panel import build_panel
 from panelkit.plans import jobs
 from panelkit.plans.jobs import read_panel, store_panel_from_csv
-from panelkit.sources.csv_files import headers, read_reports_csv, read_survey_csv, read_yearly_csv
+from panelkit.sources.csv_files import headers, parse_csv, read_reports_csv, read_survey_csv, read_yearly_csv
+from panelkit.sources.schemas import REPORT_NAMES, REPORTS_SCHEMA
 from panelkit.sources.sinks import publish_snapshot
 from tests.conftest import as_rows
 
@@ -84,3 +85,16 @@ def test_loading_parses_the_files_once(spark, tmp_path, monkeypatch):
     jobs.store_panel_from_csv(spark, str(tmp_path / "in"), *(str(tmp_path / t) for t in ("panel", "quarantine", "rejects")))
     assert sum("FileScan csv" in df._jdf.queryExecution().executedPlan().toString() for df in written) == 1
     assert sorted(df.count() for df in written) == [1, 1, 1, 2]
+
+
+def test_parsing_runs_in_methods_that_the_jvm_compiles(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(REPORT_NAMES) + "\n")
+    plans = parse_csv(spark, str(tmp_path), REPORTS_SCHEMA)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [plans.apply(i)._3().maxMethodCodeSize() for i in range(plans.size())]
+    assert sizes and max(sizes) < 8000  # bytes; larger methods stay interpreted
+
+
+def test_parsed_rows_list_only_their_unreadable_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('row_id,location,date,new_cases,new_deaths\n1,"",2021-01-02,"",NaN\n2,,2021-01-02,,5\nx,Ba,soon,1,2\n')
+    rows = {r["location"]: r["_unreadable"] for r in parse_csv(spark, str(tmp_path), REPORTS_SCHEMA).collect()}
+    assert rows == {"": [("new_cases", "")], None: None, "Ba": [("row_id", "x"), ("date", "soon")]}
